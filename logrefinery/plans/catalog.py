@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from logrefinery import config
 from logrefinery.functions import jsontext, numbers, times
+from logrefinery.operators import analytics as A
+from logrefinery.operators import clusters as CL
+from logrefinery.operators import graph as GR
+from logrefinery.operators import landing as G
 from logrefinery.operators import lines as L
+from logrefinery.operators import messages as M
 from logrefinery.operators import refine as R
+from logrefinery.operators import sketches as S
 from logrefinery.sources import tables as T
 
 CLOCK = config.FIXED_CLOCK
@@ -183,3 +189,196 @@ def parse_time_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 def skip_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.line_validity(T.screen_log_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- landing reports
+
+
+def _landing_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The app's landed lines with their strict-object parse (invalid lines keep ``obj`` NULL)."""
+    return L.with_object(app_lines(spark, folder))
+
+
+def ingest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows of the app's whole file drop, every day, with the fixed clock."""
+    return G.landing_rows(_landing_parsed(spark, folder), keys=G.MOBILE_KEYS, clock=CLOCK)
+
+
+def scan_gzip_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = _landing_parsed(spark, folder).where(F.col("obj").isNotNull())
+    keys = G.discover_keys(parsed)
+    return parsed.select("path", "line_no", *G.text_columns(F.col("obj"), keys, null_as=None), *(
+        [F.col("obj").getItem("@timestamp").alias("at_timestamp")] if "@timestamp" in keys else []
+    )).select("path", "line_no", *[G.column_name(k) for k in keys if k not in G.RESERVED])
+
+
+def stringify_columns(spark: SparkSession, folder: str) -> DataFrame:
+    records = scan_gzip_jsonl(spark, folder)
+    return G.stringify(records).select("path", "line_no", "clientSession", "attributes", "customerId", "receivedAt")
+
+
+def event_time_mobile(spark: SparkSession, folder: str) -> DataFrame:
+    v = valid_lines(spark, folder)
+    return v.select("path", "line_no", G.event_time(F.col("obj"), clock=CLOCK).alias("event_ts"))
+
+
+def format_time_columns(spark: SparkSession, folder: str) -> DataFrame:
+    v = valid_lines(spark, folder)
+    ts = G.event_time(F.col("obj"), clock=CLOCK)
+    at_ts = times.iso_wall_clock(F.col("obj").getItem("@timestamp"))
+    return v.select(
+        "path",
+        "line_no",
+        times.format_seconds(ts).alias("timestamp_str"),
+        F.coalesce(times.format_seconds(at_ts), F.lit("")).alias("at_timestamp_str"),
+    )
+
+
+def time_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
+    v = valid_lines(spark, folder)
+    return v.select("path", "line_no", *times.partition_keys(G.event_time(F.col("obj"), clock=CLOCK)))
+
+
+def rows_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_rows(spark, folder).groupBy("date", "hour", "minute").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    files = L.select_day_files(T.drop_files(spark, folder).where(F.col("codec") == "gzip"), config.DEFAULT_APP)
+    valid = _landing_parsed(spark, folder).select("path", F.col("obj").isNotNull().alias("ok"))
+    counts = valid.groupBy("path").agg(
+        F.count(F.when(F.col("ok"), 1)).alias("accepted"), F.count(F.when(~F.col("ok"), 1)).alias("rejected")
+    )
+    return files.select("path").join(counts, "path", "left").select(
+        "path", F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("rejected", F.lit(0)).alias("rejected")
+    )
+
+
+def skip_empty_batch(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)))
+    return parsed.groupBy("path").agg((F.count(F.when(F.col("obj").isNotNull(), 1)) > 0).alias("wrote"))
+
+
+def scan_day_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Files every daily run of the main app reads, over all days of the listing."""
+    return L.select_day_files(T.drop_files(spark, folder), config.DEFAULT_APP)
+
+
+def late_lines_by_file_day(spark: SparkSession, folder: str) -> DataFrame:
+    return A.late_lines_by_file_day(valid_lines(spark, folder), T.drop_files(spark, folder))
+
+
+# ---------------------------------------------------------------- message reports
+
+
+def envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return M.with_envelope(M.distinct_records(T.atm_messages(spark, folder)))
+
+
+def reject_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return M.reject_bad_messages(T.atm_messages(spark, folder))
+
+
+def parse_nested_message(spark: SparkSession, folder: str) -> DataFrame:
+    return envelopes(spark, folder).where("accepted").select("kafka_partition", "kafka_offset", "parsed_message")
+
+
+def event_time_message(spark: SparkSession, folder: str) -> DataFrame:
+    return M.event_time_message(envelopes(spark, folder), CLOCK).drop("unparseable")
+
+
+def message_time_source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return M.message_time_source_counts(M.event_time_message(envelopes(spark, folder), CLOCK))
+
+
+def message_landing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return M.landing_rows(envelopes(spark, folder), CLOCK)
+
+
+def stage_message_text(spark: SparkSession, folder: str) -> DataFrame:
+    return M.stage_message_text(message_landing_rows(spark, folder))
+
+
+def atm_transactions_flat(spark: SparkSession, folder: str) -> DataFrame:
+    return M.atm_transactions_flat(envelopes(spark, folder))
+
+
+def atm_terminal_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return M.atm_terminal_hourly(envelopes(spark, folder))
+
+
+# Observation window of the terminal data: 28 days of hourly counts.
+ANOMALY_SPAN_START = config.FIXED_CLOCK.replace(year=2025, month=5, day=5)
+ANOMALY_SPAN_HOURS = 28 * 24
+
+
+def atm_error_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    return M.atm_error_anomaly(atm_terminal_hourly(spark, folder), ANOMALY_SPAN_START, ANOMALY_SPAN_HOURS)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def daily_screen_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return A.daily_screen_activity(screen_events_structured(spark, folder))
+
+
+def hourly_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.hourly_event_profile(screen_events_structured(spark, folder))
+
+
+def customer_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return A.customer_daily_activity(screen_events_structured(spark, folder))
+
+
+def push_inapp_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    return A.push_inapp_engagement(screen_events_structured(spark, folder))
+
+
+def platform_version_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return A.platform_version_mix(screen_events_structured(spark, folder))
+
+
+def duplicate_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return A.duplicate_rate_by_day(count_duplicate_logs(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.session_summary(winners(spark, folder))
+
+
+def screen_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return A.screen_transitions(winners(spark, folder))
+
+
+def sessionize_by_inactivity(spark: SparkSession, folder: str) -> DataFrame:
+    return A.sessionize_by_inactivity(winners(spark, folder))
+
+
+def ingest_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return A.ingest_lag_by_day(winners(spark, folder))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    rows = R.dedup_first_received(tracked_top(spark, folder)).select("tarih", "customerid")
+    return S.approx_distinct_per_group(rows, "tarih", "customerid").withColumnRenamed("customerid_est", "customers_est")
+
+
+def approx_screen_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    views = screen_events_structured(spark, folder).where(F.col("eventdisplayname") == config.VIEW_STOP)
+    return S.quantiles_per_group(views, "atr_viewid", "duration")
+
+
+def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    v = valid_lines(spark, folder).select(F.col("obj").getItem("customerId").alias("customerid"))
+    return S.heavy_hitters(v.where(F.col("customerid").isNotNull()), "customerid", 0.01)
+
+
+def screen_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    edges = screen_transitions(spark, folder)
+    ranks = GR.pagerank(edges, src="from_view", dst="to_view", weight="moves")
+    return ranks.select(F.col("node").alias("view_id"), "rank")
+
+
+def screen_dwell_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return CL.screen_dwell_clusters(screen_events_structured(spark, folder))
