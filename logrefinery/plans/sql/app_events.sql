@@ -10,7 +10,7 @@ lines AS (
     FROM screen_log_lines l JOIN files f ON l.path = f.path
 ),
 valid AS MATERIALIZED (
-    SELECT * FROM lines WHERE json_valid(log_text) AND json_type(log_text) = 'OBJECT'
+    SELECT * FROM lines WHERE CASE WHEN json_valid(log_text) THEN json_type(log_text) = 'OBJECT' ELSE false END
 ),
 top AS MATERIALIZED (
     SELECT path, line_no, log_text,

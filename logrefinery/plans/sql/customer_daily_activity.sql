@@ -1,0 +1,6 @@
+-- Reference: each customer's day from the structured table.
+SELECT tarih, customerid, count(*) AS events, count(DISTINCT cs_sessionid) AS sessions,
+       count(*) FILTER (WHERE eventdisplayname = 'viewStop') AS views,
+       coalesce(sum(duration) FILTER (WHERE eventdisplayname = 'viewStop'), 0.0) AS screen_time,
+       count(*) FILTER (WHERE eventdisplayname = 'buttonClick') AS clicks
+FROM structured GROUP BY tarih, customerid

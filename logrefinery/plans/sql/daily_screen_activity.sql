@@ -1,0 +1,4 @@
+-- Reference: per client day and screen, viewStop rows of the structured table.
+SELECT tarih, atr_viewid, count(*) AS views, count(DISTINCT customerid) AS customers,
+       sum(duration) AS total_duration, sum(duration) / count(*) AS avg_duration
+FROM structured WHERE eventdisplayname = 'viewStop' GROUP BY tarih, atr_viewid

@@ -1,0 +1,3 @@
+-- Reference: structured events per client day, enter hour and type.
+SELECT tarih, enter_time_hour, eventdisplayname, count(*) AS events, count(DISTINCT customerid) AS customers
+FROM structured GROUP BY tarih, enter_time_hour, eventdisplayname

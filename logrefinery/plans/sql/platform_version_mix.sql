@@ -1,0 +1,4 @@
+-- Reference: distinct customers per day, normalised platform and app version.
+SELECT tarih, upper(trim(dp_platform)) AS platform, dp_appversionname,
+       count(DISTINCT customerid) AS customers, count(*) AS events
+FROM structured GROUP BY tarih, upper(trim(dp_platform)), dp_appversionname

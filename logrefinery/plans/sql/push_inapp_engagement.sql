@@ -1,0 +1,4 @@
+-- Reference: push taps and in-app closes per day and message.
+SELECT tarih, eventdisplayname, message_str, count(*) AS events, count(DISTINCT customerid) AS customers
+FROM structured WHERE eventdisplayname IN ('pushNotificationTapped', 'inappMessageClose')
+GROUP BY tarih, eventdisplayname, message_str

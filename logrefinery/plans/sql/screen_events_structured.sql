@@ -1,35 +1,2 @@
--- Reference for the structured screen-event table (DuckDB dialect), appended to app_events.sql.
-, kept AS (
-    SELECT * FROM dedup d
-    WHERE eventdisplayname <> 'clientSessionStop'
-       OR NOT EXISTS (
-            SELECT 1 FROM dedup v
-            WHERE v.eventdisplayname = 'viewStop'
-              AND v.customerid = d.customerid AND v.atr_viewid = d.atr_viewid
-              AND v.cs_sessionid = d.cs_sessionid AND v.tarih = d.tarih)
-),
-chosen AS (
-    SELECT *,
-        CASE WHEN eventdisplayname = 'pushNotificationTapped' THEN push_event_key
-             WHEN eventdisplayname = 'inappMessageClose' THEN inapp_message_name END AS message_str,
-        CASE WHEN eventdisplayname IN ('clientSessionStop', 'buttonClick') THEN cs_startdatetime
-             WHEN eventdisplayname IN ('pushNotificationTapped', 'inappMessageClose')
-                  THEN coalesce(strftime(clientcreationdate, '%Y-%m-%d %H:%M:%S.%g'),
-                                strftime(make_timestamp(received_ms * 1000), '%Y-%m-%d %H:%M:%S.%g'))
-             WHEN eventdisplayname = 'viewStop' THEN strftime(atr_entertime, '%Y-%m-%d %H:%M:%S.%g') END AS enter_time,
-        CASE WHEN eventdisplayname IN ('clientSessionStop', 'buttonClick') THEN cs_stopdatetime
-             WHEN eventdisplayname IN ('pushNotificationTapped', 'inappMessageClose')
-                  THEN coalesce(strftime(clientcreationdate, '%Y-%m-%d %H:%M:%S.%g'),
-                                strftime(make_timestamp(received_ms * 1000), '%Y-%m-%d %H:%M:%S.%g'))
-             WHEN eventdisplayname = 'viewStop' THEN strftime(atr_exittime, '%Y-%m-%d %H:%M:%S.%g') END AS exit_time,
-        coalesce(CASE WHEN eventdisplayname = 'clientSessionStop' THEN cs_duration ELSE atr_duration END, 0.0) AS duration,
-        CAST(hour(coalesce(TRY_CAST(cs_startdatetime AS TIMESTAMP), clientcreationdate)) AS INTEGER) AS cs_start_hour
-    FROM kept
-)
-SELECT customerid, atr_duration, atr_entertime, atr_exittime, atr_viewclass, atr_viewid,
-       atr_viewlabel, atr_viewdisplayname, clientcreationdate, cs_duration, cs_sessionid,
-       cs_startdatetime, cs_stopdatetime, eventid, eventname, eventdisplayname, dp_platform,
-       dp_appversionname, atr_classname, atr_label, atr_componentid, message_str, enter_time,
-       exit_time, duration, CAST(hour(TRY_CAST(enter_time AS TIMESTAMP)) AS INTEGER) AS enter_time_hour,
-       cs_start_hour, tarih AS tarih_str, tarih
-FROM chosen
+-- Reference for the structured screen-event table; appended to app_events.sql and structured_events.sql.
+SELECT * FROM structured
