@@ -14,14 +14,14 @@ import shutil
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrefinery import config
 from logrefinery.operators import landing as G
 from logrefinery.operators import lines as L
 from logrefinery.operators import refine as R
-from logrefinery.plans.workspace import fresh_dir
+from logrefinery.plans.workspace import fresh_dir, path_exists
 from logrefinery.sinks import parquet as P
 from logrefinery.sinks import tables as TB
 from logrefinery.sources import drop as D
@@ -48,6 +48,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+DEAD_LETTER_SCHEMA = "source string, position bigint, raw string, reason string"
+
+
 @dataclass
 class IngestResult:
     landed_path: str | None
@@ -117,30 +120,56 @@ def ingest_mobile_day(
     skipped = [r.path for r in D.skipped_files(spark, paths, lines).collect()]
     parsed = L.with_object(lines)
     keys = G.discover_keys(parsed) if keys is None else list(keys)
+    if lines.isEmpty():
+        _remove_own_dir(scratch)
+        return IngestResult(None, 0, 0, skipped)
     n_rej = 0
     if dead_letter is not None:
-        seen = Observation("rejected")
-        P.write_dead_letter(rejected_lines(parsed).observe(seen, F.count(F.lit(1)).alias("n")), dead_letter)
-        n_rej = seen.get["n"]
+        rejects_out = f"{scratch}/rejected"
+        rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(rejects_out)
+        n_rej = spark.read.schema("source string").json(rejects_out).count()
+        if n_rej:
+            P.write_dead_letter(spark.read.json(rejects_out, schema=DEAD_LETTER_SCHEMA), dead_letter)
     staged = landing_path or f"{scratch}/landed"
-    landed_obs = Observation("landed")
-    rows = G.landing_rows(parsed, keys, clock).observe(landed_obs, F.count(F.lit(1)).alias("n"))
+    rows = G.landing_rows(parsed, keys, clock)
     P.write_minute_partitioned(rows, staged, c)
-    n_rows = landed_obs.get["n"]
+    n_rows = spark.read.parquet(staged).count() if path_exists(spark, staged) else 0
     if n_rows == 0:
         _remove_own_dir(scratch)
         return IngestResult(None, 0, n_rej, skipped)
     if landing_table is not None:
-        landed = P.read_partitioned_text(spark, staged)
-        if not TB.table_exists(spark, landing_table):
-            TB.create_table_if_absent(spark, landing_table, TB.schema_ddl(landed.schema), fresh_dir(spark, "landing"))
-        TB.append_widening(spark, landing_table, landed)
+        copy_into_table(spark, landing_table, staged, f"{scratch}/load_log")
         if landing_path is None:
+            # The staged files were made by this run; they go only after the load succeeded.
             _remove_own_dir(staged)
             return IngestResult(None, n_rows, n_rej, skipped)
     return IngestResult(staged, n_rows, n_rej, skipped)
 
 
+def copy_into_table(
+    spark: SparkSession, table: str, staged_path: str, load_log: str, table_location: str | None = None
+) -> bool:
+    """Append one staged landing folder to ``table``, once.
+
+    New keys widen the table first (``ALTER TABLE ... ADD COLUMNS``); columns a
+    batch lacks are NULL.  ``load_log`` records loaded folders, so loading the
+    same folder again is a no-op (returns False).  The staged files are left
+    in place: removing them is up to the job that created them, after this
+    call returned.
+    """
+    if path_exists(spark, load_log):
+        done = spark.read.parquet(load_log).where(F.col("staged") == staged_path)
+        if not done.isEmpty():
+            return False
+    landed = P.read_partitioned_text(spark, staged_path)
+    if not TB.table_exists(spark, table):
+        location = table_location or fresh_dir(spark, "landing")
+        TB.create_table_if_absent(spark, table, TB.schema_ddl(landed.schema), location)
+    TB.append_widening(spark, table, landed)
+    spark.createDataFrame([(staged_path,)], "staged string").write.mode("append").parquet(load_log)
+    return True
+
+
 def backfill_mobile_days(
     spark: SparkSession,
     drop_root: str,

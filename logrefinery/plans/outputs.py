@@ -132,7 +132,7 @@ def scan_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
         batch = parsed.where(F.col("file_day") == F.lit(d))
         keys = G.discover_keys(batch)
         P.write_minute_partitioned(G.landing_rows(batch, keys, config.FIXED_CLOCK), out)
-    back = P.read_partitioned_text(spark, out)
+    back = P.read_partitioned_text(spark, out, merge_schema=True)
     return back.select(*[c for c in LANDING_COLUMNS if c in back.columns])
 
 

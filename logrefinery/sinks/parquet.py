@@ -67,12 +67,17 @@ def write_sized(df: DataFrame, path: str, max_rows: int = config.MAX_ROWS_PER_FI
     df.write.mode(mode).option("maxRecordsPerFile", int(max_rows)).parquet(path)
 
 
-def read_partitioned_text(spark: SparkSession, path: str, keys=MINUTE_KEYS) -> DataFrame:
-    """Read a partitioned landing folder with partition keys kept as text (``hour=00`` stays ``00``)."""
-    data_schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+def read_partitioned_text(spark: SparkSession, path: str, keys=MINUTE_KEYS, merge_schema: bool = False) -> DataFrame:
+    """Read a partitioned landing folder with partition keys kept as text (``hour=00`` stays ``00``).
+
+    ``merge_schema`` unions the columns of files written with different key
+    sets (it reads every footer, so it is off unless batches differ).
+    """
+    merge = "true" if merge_schema else "false"
+    data_schema = spark.read.option("mergeSchema", merge).parquet(path).schema
     fields = [f for f in data_schema.fields if f.name not in keys]
     schema = StructType(fields + [StructField(k, StringType()) for k in keys])
-    return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
+    return spark.read.schema(schema).option("mergeSchema", merge).parquet(path)
 
 
 def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
