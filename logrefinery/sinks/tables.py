@@ -63,14 +63,27 @@ def _aligned(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _insert_overwrite(spark: SparkSession, name: str, df: DataFrame, mode: str) -> None:
+    # insertInto takes the overwrite mode from the session, not from writer options, so it is
+    # set explicitly for this statement and restored afterwards.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, mode)
+    try:
+        _aligned(spark, name, df).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(name)
+
+
 def overwrite_table(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Replace the whole table with ``df`` in one statement (static overwrite of every partition)."""
-    _aligned(spark, name, df).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+    _insert_overwrite(spark, name, df, "static")
 
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Replace only the partitions that ``df`` holds rows for (dynamic overwrite)."""
-    _aligned(spark, name, df).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    _insert_overwrite(spark, name, df, "dynamic")
 
 
 def add_missing_columns(spark: SparkSession, name: str, df: DataFrame) -> list[str]:
