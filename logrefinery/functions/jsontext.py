@@ -37,14 +37,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wrapped_parse(text) -> Column:
+    """The raw ``[<text>,{}]`` parse; see ``object_from_wrapped``."""
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), "array<map<string,string>>", STRICT_JSON_OPTIONS)
+
+
+def object_from_wrapped(text, wrapped) -> Column:
+    """The object map when ``wrapped`` (the parse of ``text``) shows exactly one strict object, else NULL."""
+    w = _col(wrapped)
+    return F.when(_col(text).rlike(_OPENS_OBJECT) & (F.size(w) == 2), w.getItem(0))
+
+
 def parse_object(text) -> Column:
-    """``map<string,string>`` of a text that is exactly one strict JSON object, else NULL."""
-    t = _col(text)
-    wrapped = F.from_json(
-        F.concat(F.lit("["), t, F.lit(",{}]")), "array<map<string,string>>", STRICT_JSON_OPTIONS
-    )
-    ok = t.rlike(_OPENS_OBJECT) & (F.size(wrapped) == 2)
-    return F.when(ok, wrapped.getItem(0))
+    """``map<string,string>`` of a text that is exactly one strict JSON object, else NULL.
+
+    The expression mentions the parse twice; callers on a hot path should
+    materialise ``wrapped_parse`` once and use ``object_from_wrapped``.
+    """
+    return object_from_wrapped(text, wrapped_parse(text))
 
 
 def object_text(text) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrefinery.functions.jsontext import parse_object
+from logrefinery.functions.jsontext import object_from_wrapped, wrapped_parse
 
 # A file of the drop: appId=<app>/year=YYYY/month=MM/day=DD/<name>, name without '/'.
 DROP_PATH = r"^appId=([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/([^/]+)$"
@@ -28,9 +28,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_object(lines: DataFrame, text: str = "log_text", out: str = "obj") -> DataFrame:
-    """Add the strict-object parse of ``text`` as ``out`` (NULL when the text is not one JSON object)."""
+    """Add the strict-object parse of ``text`` as ``out`` (NULL when the text is not one JSON object).
+
+    The JSON parse is materialised once per row, then the validity test and
+    the object are read from it.
+    """
     keep = [F.col(c) for c in lines.columns]
-    return materialize(lines, *keep, parse_object(text).alias(out))
+    step = materialize(lines, *keep, wrapped_parse(text).alias("_wrapped"))
+    return materialize(step, *keep, object_from_wrapped(text, "_wrapped").alias(out))
 
 
 def line_validity(lines: DataFrame) -> DataFrame:
@@ -73,11 +78,13 @@ def select_day_files(listing: DataFrame, app: str, day=None) -> DataFrame:
     return parts.where(cond).select("path", F.col("dir_day").alias("file_day"))
 
 
-def landed_file_lines(lines: DataFrame, drop_files: DataFrame, app: str, day=None) -> DataFrame:
-    """Distinct lines of the gzip files one app's ingest reads (all days when ``day`` is None).
+def landed_file_lines(lines: DataFrame, drop_files: DataFrame, app: str, distinct: bool = True, day=None) -> DataFrame:
+    """Lines of the gzip files one app's ingest reads (all days when ``day`` is None).
 
     ``drop_files`` is the drop listing; files whose codec is not gzip cannot be
-    decompressed and contribute no line.
+    decompressed and contribute no line.  ``distinct`` keeps one row per
+    physical line.
     """
     files = select_day_files(drop_files.where(F.col("codec") == "gzip"), app, day).select("path")
-    return distinct_lines(lines.join(files, "path", "left_semi"))
+    kept = lines.join(files, "path", "left_semi")
+    return distinct_lines(kept) if distinct else kept.select("path", "line_no", "log_text")

@@ -14,11 +14,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrefinery.functions.jsontext import STRICT_JSON_OPTIONS, object_fields, object_text, parse_object
+from logrefinery.functions.jsontext import STRICT_JSON_OPTIONS, object_fields, object_text
 from logrefinery.functions.numbers import json_double
 from logrefinery.functions.times import clock_literal, iso_wall_clock
 from logrefinery.operators.landing import MESSAGE_KEYS, landing_columns
-from logrefinery.operators.lines import materialize
+from logrefinery.operators.lines import materialize, with_object
 
 RECORD_KEYS = ("topic", "kafka_partition", "kafka_offset")
 
@@ -42,8 +42,7 @@ def with_envelope(records: DataFrame, value: str = "msg_value") -> DataFrame:
     ``message`` are probed again to tell an object from a string.
     """
     v = F.col(value)
-    obj = parse_object(v)
-    step = materialize(records, *[F.col(c) for c in records.columns], obj.alias("obj"))
+    step = with_object(records, value, "obj")
     o = F.col("obj")
     msg = o.getItem("message")
     inner = F.when(msg.isNotNull() & ~_message_is_object(v), object_text(msg))

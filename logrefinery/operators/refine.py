@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrefinery import config
-from logrefinery.functions.jsontext import object_fields, parse_object
+from logrefinery.functions.jsontext import object_fields
 from logrefinery.functions.numbers import json_double
 from logrefinery.functions.times import (
     day_from_iso,
@@ -30,7 +30,7 @@ from logrefinery.functions.times import (
     iso_wall_clock,
     text_to_timestamp,
 )
-from logrefinery.operators.lines import materialize
+from logrefinery.operators.lines import materialize, with_object
 
 DEDUP_KEYS = ("tarih", "customerid", "eventid")
 STOP_VIEW_KEYS = ("customerid", "atr_viewid", "cs_sessionid", "tarih")
@@ -107,10 +107,11 @@ def with_top_fields(staged: DataFrame, tracked_only: bool = False) -> DataFrame:
     Texts that are not one JSON object get NULL leaves (and are dropped when
     ``tracked_only``).  ``tarih`` is the first ten characters of the creation date.
     """
-    obj = parse_object("log_text")
+    parsed = with_object(staged, "log_text", "_obj")
+    obj = F.col("_obj")
     cols = _passthrough(staged) + [obj.isNotNull().alias("is_object")]
     cols += [obj.getItem(key).alias(name) for name, key in TOP_LEAVES]
-    out = materialize(staged, *cols)
+    out = parsed.select(*cols)
     out = out.withColumn("tarih", day_from_iso("created_text"))
     if tracked_only:
         out = out.where(tracked_condition())
@@ -222,30 +223,43 @@ def rank_events(top: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reconcile
 
 
+def _all_keys_present() -> Column:
+    cond = F.lit(True)
+    for k in STOP_VIEW_KEYS:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def with_view_match(events: DataFrame) -> DataFrame:
+    """Add ``suppressed``: a winning session stop that a winning view with equal keys accounts for.
+
+    One window over (customer, view, session, day) marks groups holding a
+    winning view, so the winners are computed once (no self-join).  Rows with
+    any NULL key can never match; they get a per-row salt in the window key so
+    they never pile up in one group.
+    """
+    present = _all_keys_present()
+    salt = F.when(present, F.lit(0)).otherwise(F.xxhash64(*[F.col(k) for k in DEDUP_KEYS], F.col("eventdisplayname")))
+    w = Window.partitionBy(*[F.col(k) for k in STOP_VIEW_KEYS], salt)
+    is_view = (F.col("eventdisplayname") == config.VIEW_STOP) & present
+    has_view = F.max(is_view).over(w)
+    is_stop = F.col("eventdisplayname") == config.SESSION_STOP
+    return events.withColumn("suppressed", is_stop & present & has_view)
+
+
 def session_stops_without_view(events: DataFrame) -> DataFrame:
     """Winning session stops that no winning screen view accounts for.
 
     A view suppresses a stop when customer, view, session and day are equal and
-    non-NULL on both sides.  The view side is reduced to its distinct non-NULL
-    keys first, so the anti join's build side is as small as it can be.
+    non-NULL on both sides; a view that lost deduplication suppresses nothing.
     """
-    stops = events.where(F.col("eventdisplayname") == config.SESSION_STOP)
-    views = (
-        events.where(F.col("eventdisplayname") == config.VIEW_STOP)
-        .select(*[F.col(k).alias(f"_v_{k}") for k in STOP_VIEW_KEYS])
-        .dropna()
-        .distinct()
-    )
-    cond = [stops[k] == views[f"_v_{k}"] for k in STOP_VIEW_KEYS]
-    return stops.join(views, cond, "left_anti")
+    marked = with_view_match(events)
+    return marked.where((F.col("eventdisplayname") == config.SESSION_STOP) & ~F.col("suppressed")).drop("suppressed")
 
 
 def union_event_branches(events: DataFrame) -> DataFrame:
-    """All non-stop winners plus the surviving stops (a plain union, not distinct)."""
-    others = events.where(
-        F.col("eventdisplayname").isNull() | (F.col("eventdisplayname") != config.SESSION_STOP)
-    )
-    return others.unionByName(session_stops_without_view(events))
+    """All non-stop winners plus the surviving stops: every winner except suppressed stops."""
+    return with_view_match(events).where(~F.col("suppressed")).drop("suppressed")
 
 
 # ---------------------------------------------------------------- choosers
@@ -314,7 +328,11 @@ def project_structured(events: DataFrame) -> DataFrame:
 
 
 def tracked_winners(staged: DataFrame) -> DataFrame:
-    """Deduplicated tracked events with typed fields (rows of the first-received table)."""
+    """Deduplicated tracked events with typed fields (rows of the first-received table).
+
+    Repeated copies of the same physical line need no separate pass: identical
+    texts compete in the deduplication and one of them wins.
+    """
     return extract_fields(dedup_first_received(filter_tracked(staged)))
 
 

@@ -30,9 +30,14 @@ CLOCK = config.FIXED_CLOCK
 # ---------------------------------------------------------------- shared inputs
 
 
-def app_lines(spark: SparkSession, folder: str, app: str = config.DEFAULT_APP) -> DataFrame:
-    """Distinct lines of the app's gzip files, every day (``path, line_no, log_text``)."""
-    return L.landed_file_lines(T.screen_log_lines(spark, folder), T.drop_files(spark, folder), app)
+def app_lines(spark: SparkSession, folder: str, app: str = config.DEFAULT_APP, distinct: bool = True) -> DataFrame:
+    """Lines of the app's gzip files, every day (``path, line_no, log_text``).
+
+    ``distinct`` removes repeated copies of a physical line; reports that end in
+    the per-event deduplication skip that shuffle, since identical copies
+    collapse there anyway.
+    """
+    return L.landed_file_lines(T.screen_log_lines(spark, folder), T.drop_files(spark, folder), app, distinct)
 
 
 def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +52,7 @@ def tracked_top(spark: SparkSession, folder: str) -> DataFrame:
 
 def winners(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the first-received table (deduplicated tracked events)."""
-    return R.tracked_winners(app_lines(spark, folder))
+    return R.tracked_winners(app_lines(spark, folder, distinct=False))
 
 
 # ---------------------------------------------------------------- refine reports
@@ -81,7 +86,7 @@ def session_start_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_first_received(spark: SparkSession, folder: str) -> DataFrame:
-    top = R.dedup_first_received(tracked_top(spark, folder))
+    top = R.dedup_first_received(R.filter_tracked(app_lines(spark, folder, distinct=False)))
     return top.select(*R.DEDUP_KEYS, "eventdisplayname", "receivedat", "log_text")
 
 
@@ -113,7 +118,7 @@ def enter_time_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_events_structured(spark: SparkSession, folder: str) -> DataFrame:
-    return R.screen_events_structured(app_lines(spark, folder))
+    return R.screen_events_structured(app_lines(spark, folder, distinct=False))
 
 
 def create_event_view(spark: SparkSession, folder: str, name: str = "screen_events_ranked") -> DataFrame:

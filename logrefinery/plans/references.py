@@ -30,6 +30,7 @@ PARTS = {
     "union_event_branches": _APP,
     "message_by_event": _APP,
     "enter_exit_by_event": _APP,
+    "enter_time_hour": _APP,
     "duration_by_event": _APP,
     "session_summary": _APP,
     "screen_transitions": _APP,
