@@ -88,8 +88,3 @@ def object_fields(json_text, fields) -> Column:
     object or array gives its compact JSON text.
     """
     return F.from_json(_col(json_text), text_struct(fields), STRICT_JSON_OPTIONS)
-
-
-def is_json_object_text(json_text) -> Column:
-    """True when an already-extracted JSON value text is an object."""
-    return _col(json_text).startswith("{")

@@ -20,8 +20,6 @@ from logrefinery.functions.times import clock_literal, iso_wall_clock
 from logrefinery.operators.landing import MESSAGE_KEYS, landing_columns
 from logrefinery.operators.lines import materialize, with_object
 
-RECORD_KEYS = ("topic", "kafka_partition", "kafka_offset")
-
 TRANSACTION_FIELDS = ("id", "type", "amount", "currency", "step", "timestamp")
 
 

@@ -46,8 +46,9 @@ def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("obj").isNotNull())
 
 
-def tracked_top(spark: SparkSession, folder: str) -> DataFrame:
-    return R.filter_tracked(app_lines(spark, folder))
+def tracked_top(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    """Tracked lines with their top-level leaves; ``distinct=False`` when the caller deduplicates events."""
+    return R.filter_tracked(app_lines(spark, folder, distinct=distinct))
 
 
 def winners(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,7 @@ def session_start_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_first_received(spark: SparkSession, folder: str) -> DataFrame:
-    top = R.dedup_first_received(R.filter_tracked(app_lines(spark, folder, distinct=False)))
+    top = R.dedup_first_received(tracked_top(spark, folder, distinct=False))
     return top.select(*R.DEDUP_KEYS, "eventdisplayname", "receivedat", "log_text")
 
 
@@ -365,7 +366,7 @@ def ingest_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
-    rows = R.dedup_first_received(tracked_top(spark, folder)).select("tarih", "customerid")
+    rows = R.dedup_first_received(tracked_top(spark, folder, distinct=False)).select("tarih", "customerid")
     return S.approx_distinct_per_group(rows, "tarih", "customerid").withColumnRenamed("customerid_est", "customers_est")
 
 

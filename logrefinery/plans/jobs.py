@@ -120,7 +120,7 @@ def ingest_mobile_day(
     skipped = [r.path for r in D.skipped_files(spark, paths, lines).collect()]
     parsed = L.with_object(lines)
     keys = G.discover_keys(parsed) if keys is None else list(keys)
-    if lines.isEmpty():
+    if G.is_empty_batch(lines):
         _remove_own_dir(scratch)
         return IngestResult(None, 0, 0, skipped)
     n_rej = 0
