@@ -211,11 +211,11 @@ def ingest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_gzip_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records with one text column per top-level key seen in any of them (absent or null: NULL)."""
     parsed = _landing_parsed(spark, folder).where(F.col("obj").isNotNull())
     keys = G.discover_keys(parsed)
-    return parsed.select("path", "line_no", *G.text_columns(F.col("obj"), keys, null_as=None), *(
-        [F.col("obj").getItem("@timestamp").alias("at_timestamp")] if "@timestamp" in keys else []
-    )).select("path", "line_no", *[G.column_name(k) for k in keys if k not in G.RESERVED])
+    obj = F.col("obj")
+    return parsed.select("path", "line_no", *[obj.getItem(k).alias(G.column_name(k)) for k in keys])
 
 
 def stringify_columns(spark: SparkSession, folder: str) -> DataFrame:

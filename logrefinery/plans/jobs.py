@@ -14,7 +14,8 @@ import shutil
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from logrefinery import config
@@ -106,11 +107,13 @@ def ingest_mobile_day(
 ) -> IngestResult:
     """Land one app's day (or several days) of gzip JSON-line files.
 
-    Reads ``*.gz`` directly in each day directory, skips unreadable files,
-    sets invalid lines aside with file and line, writes the landed rows under
-    ``date=/hour=/minute=`` and appends them to ``landing_table`` (widening its
-    schema with new keys).  The staged files are removed only after the table
-    load succeeded; an empty day writes nothing.
+    Reads ``*.gz`` directly in each day directory, skips unreadable files and
+    sets invalid lines aside with file and line.  With ``landing_table`` the
+    rows are appended straight into that table, which is partitioned by
+    ``date/hour/minute`` (created on first use, widened with new keys), so the
+    minute folders are written once.  With ``landing_path`` they are written
+    there under ``date=/hour=/minute=`` for a later ``copy_into_table``.  An
+    empty day writes nothing.
     """
     days = day if isinstance(day, list) else [day]
     paths = [D.day_glob(drop_root, app, d) for d in days]
@@ -130,8 +133,12 @@ def ingest_mobile_day(
         n_rej = spark.read.schema("source string").json(rejects_out).count()
         if n_rej:
             P.write_dead_letter(spark.read.json(rejects_out, schema=DEAD_LETTER_SCHEMA), dead_letter)
-    staged = landing_path or f"{scratch}/landed"
     rows = G.landing_rows(parsed, keys, clock)
+    if landing_table is not None and landing_path is None:
+        n_rows = append_to_landing(spark, landing_table, rows, c)
+        _remove_own_dir(scratch)
+        return IngestResult(None, n_rows, n_rej, skipped)
+    staged = landing_path or f"{scratch}/landed"
     P.write_minute_partitioned(rows, staged, c)
     n_rows = spark.read.parquet(staged).count() if path_exists(spark, staged) else 0
     if n_rows == 0:
@@ -146,6 +153,25 @@ def ingest_mobile_day(
     return IngestResult(staged, n_rows, n_rej, skipped)
 
 
+def append_to_landing(spark: SparkSession, table: str, rows: DataFrame, codec: str = config.DEFAULT_CODEC) -> int:
+    """Append landing rows to a ``date/hour/minute``-partitioned table; returns the rows appended.
+
+    The table is created on first use (Parquet with ``codec``) and widened
+    with new keys before the append; rows are clustered by minute so each
+    minute gets one new file per append.
+    """
+    if not TB.table_exists(spark, table):
+        data = [f for f in rows.schema.fields if f.name not in P.MINUTE_KEYS]
+        ddl = TB.schema_ddl(StructType(data)) + ", " + ", ".join(f"`{k}` STRING" for k in P.MINUTE_KEYS)
+        TB.create_table_if_absent(
+            spark, table, ddl, fresh_dir(spark, "landing"), ", ".join(P.MINUTE_KEYS), options={"compression": codec}
+        )
+    seen = Observation(f"appended_{abs(hash(table))}")
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("n"))
+    TB.append_widening(spark, table, P.cluster_by_keys(counted, P.MINUTE_KEYS))
+    return int(seen.get["n"])
+
+
 def copy_into_table(
     spark: SparkSession, table: str, staged_path: str, load_log: str, table_location: str | None = None
 ) -> bool:

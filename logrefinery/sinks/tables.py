@@ -38,14 +38,22 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def create_table_if_absent(
-    spark: SparkSession, name: str, columns_ddl: str, location: str, partition_by: str | None = None
+    spark: SparkSession,
+    name: str,
+    columns_ddl: str,
+    location: str,
+    partition_by: str | None = None,
+    options: dict | None = None,
 ) -> bool:
     """Create a Parquet table unless it exists; returns whether it existed.  Existing rows are untouched."""
     existed = table_exists(spark, name)
     if not existed:
         part = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+        opts = ""
+        if options:
+            opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns_ddl}) USING parquet{part} LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns_ddl}) USING parquet{opts}{part} LOCATION '{location}'"
         )
     return existed
 
@@ -101,3 +109,4 @@ def append_widening(spark: SparkSession, name: str, df: DataFrame) -> None:
     add_missing_columns(spark, name, df)
     spark.catalog.refreshTable(name)
     _aligned(spark, name, df).write.insertInto(name)
+    spark.catalog.refreshTable(name)
