@@ -88,3 +88,17 @@ def landed_file_lines(lines: DataFrame, drop_files: DataFrame, app: str, distinc
     files = select_day_files(drop_files.where(F.col("codec") == "gzip"), app, day).select("path")
     kept = lines.join(files, "path", "left_semi")
     return distinct_lines(kept) if distinct else kept.select("path", "line_no", "log_text")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Dead-letter rows of lines that are not one JSON object: ``source, position, raw, reason``."""
+    text = F.col("log_text")
+    reason = (
+        F.when(text.isNull() | (F.trim(text) == ""), F.lit("blank"))
+        .when(text.startswith("\ufeff"), F.lit("byte_order_mark"))
+        .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("not_an_object"))
+        .otherwise(F.lit("invalid_json"))
+    )
+    return parsed.where(F.col("obj").isNull()).select(
+        F.col("path").alias("source"), F.col("line_no").alias("position"), text.alias("raw"), reason.alias("reason")
+    )

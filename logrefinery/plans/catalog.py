@@ -388,3 +388,19 @@ def screen_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def screen_dwell_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return CL.screen_dwell_clusters(screen_events_structured(spark, folder))
+
+
+def rejects_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Data quality of the drop: per app, file day and reason, the lines that could not be landed.
+
+    Every gzip file of every app counts; ``lines`` is the day's distinct
+    lines, ``rejected`` those of the reason, so ``rejected / lines`` is the
+    reason's share of the day.
+    """
+    files = T.drop_files(spark, folder).where(F.col("codec") == "gzip").select("path", "app_id", "file_day")
+    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder))).join(files, "path")
+    per_day = parsed.groupBy("app_id", "file_day").agg(F.count(F.lit(1)).alias("lines"))
+    rejects = L.rejected_lines(parsed.select("path", "line_no", "log_text", "obj", "app_id", "file_day"))
+    with_day = rejects.join(files.withColumnRenamed("path", "source"), "source")
+    by_reason = with_day.groupBy("app_id", "file_day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return by_reason.join(per_day, ["app_id", "file_day"]).select("app_id", "file_day", "reason", "rejected", "lines")

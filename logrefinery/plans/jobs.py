@@ -35,20 +35,6 @@ def _remove_own_dir(path: str) -> None:
         shutil.rmtree(u.path, ignore_errors=True)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Dead-letter rows of lines that are not one JSON object: ``source, position, raw, reason``."""
-    text = F.col("log_text")
-    reason = (
-        F.when(text.isNull() | (F.trim(text) == ""), F.lit("blank"))
-        .when(text.startswith("﻿"), F.lit("byte_order_mark"))
-        .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("not_an_object"))
-        .otherwise(F.lit("invalid_json"))
-    )
-    return parsed.where(F.col("obj").isNull()).select(
-        F.col("path").alias("source"), F.col("line_no").alias("position"), text.alias("raw"), reason.alias("reason")
-    )
-
-
 DEAD_LETTER_SCHEMA = "source string, position bigint, raw string, reason string"
 
 
@@ -78,7 +64,7 @@ def land_day_overwrite(
     parsed = L.with_object(lines)
     rows = G.landing_rows(parsed, list(keys), clock)
     if dead_letter is not None:
-        rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(dead_letter)
+        L.rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(dead_letter)
     if rows.isEmpty():
         return 0
     P.cluster_by_keys(rows, P.MINUTE_KEYS).write.mode("overwrite").option("compression", c).partitionBy(
@@ -129,7 +115,7 @@ def ingest_mobile_day(
     n_rej = 0
     if dead_letter is not None:
         rejects_out = f"{scratch}/rejected"
-        rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(rejects_out)
+        L.rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(rejects_out)
         n_rej = spark.read.schema("source string").json(rejects_out).count()
         if n_rej:
             P.write_dead_letter(spark.read.json(rejects_out, schema=DEAD_LETTER_SCHEMA), dead_letter)

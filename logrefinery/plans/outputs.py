@@ -70,7 +70,7 @@ def sink_sized_files(spark: SparkSession, folder: str, max_rows: int = config.MA
 def sink_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines of the app's files and rejected topic records, written as JSON and read back."""
     out = f"{fresh_dir(spark, 'dead-letter')}/data"
-    lines = J.rejected_lines(L.with_object(C.app_lines(spark, folder)))
+    lines = L.rejected_lines(L.with_object(C.app_lines(spark, folder)))
     env = M.with_envelope(M.distinct_records(T.atm_messages(spark, folder)))
     msgs = env.where(~F.col("accepted")).select(
         F.concat_ws("/", "topic", F.col("kafka_partition").cast("string")).alias("source"),

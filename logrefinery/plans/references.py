@@ -55,6 +55,7 @@ PARTS = {
     "time_partition_keys": _LINES,
     "skip_empty_batch": _LINES,
     "late_lines_by_file_day": _LINES,
+    "rejects_by_day": _LINES,
     "rows_per_file": (),
     "scan_day_partition": (),
     "reject_bad_messages": _MSG,
