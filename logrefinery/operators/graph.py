@@ -14,7 +14,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 2000,
-    steps_per_round: int = 10,
+    steps_per_round: int = 25,
 ) -> DataFrame:
     """Fixed point of weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
