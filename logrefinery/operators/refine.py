@@ -307,21 +307,24 @@ def enter_time_hour(enter: Column) -> Column:
     return F.hour(text_to_timestamp(enter)).cast("int")
 
 
-def with_event_choices(events: DataFrame) -> DataFrame:
+def event_choice_columns() -> dict:
+    """The per-type chosen columns, keyed by output name."""
     enter, exit_ = enter_exit_by_event()
-    return events.select(
-        "*",
-        message_by_event().alias("message_str"),
-        enter.alias("enter_time"),
-        exit_.alias("exit_time"),
-        duration_by_event().alias("duration"),
-        session_start_hour().alias("cs_start_hour"),
-    ).withColumn("enter_time_hour", enter_time_hour(F.col("enter_time")))
+    return {
+        "message_str": message_by_event(),
+        "enter_time": enter,
+        "exit_time": exit_,
+        "duration": duration_by_event(),
+        "enter_time_hour": enter_time_hour(enter),
+        "cs_start_hour": session_start_hour(),
+    }
 
 
 def project_structured(events: DataFrame) -> DataFrame:
-    """The 29 output columns in their fixed order; ``tarih_str`` copies ``tarih``."""
-    return with_event_choices(events).withColumn("tarih_str", F.col("tarih")).select(*STRUCTURED_COLUMNS)
+    """The 29 output columns in their fixed order, in one projection; ``tarih_str`` copies ``tarih``."""
+    chosen = event_choice_columns()
+    chosen["tarih_str"] = F.col("tarih")
+    return events.select(*[chosen.get(c, F.col(c)).alias(c) for c in STRUCTURED_COLUMNS])
 
 
 # ---------------------------------------------------------------- flagship
