@@ -26,6 +26,7 @@ PARTS = {
     "extract_screen_fields": _APP,
     "session_start_hour": _APP,
     "dedup_first_received": _APP,
+    "create_event_view": _APP,
     "session_stops_without_view": _APP,
     "union_event_branches": _APP,
     "message_by_event": _APP,
