@@ -40,11 +40,12 @@ def quantiles_per_group(
 def heavy_hitters(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with their counts and shares.
 
-    Counts per key are exact (partial aggregation per task); the total is one
-    scalar, and only keys above the threshold are returned.
+    Counts per key are exact (partial aggregation per task) and computed once:
+    they are checkpointed, the total is summed from them (one scalar), and
+    only keys above the threshold are returned.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("lines_est"))
-    total = rows.count()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("lines_est")).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("lines_est"), F.lit(0))).first()[0]
     if total == 0:
         return counts.limit(0).withColumn("share_est", F.lit(0.0))
     return counts.where(F.col("lines_est") >= F.lit(share * total)).withColumn(
