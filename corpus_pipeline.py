@@ -9,34 +9,52 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logrefinery.llm import packing, personal, quality, sentences, simhash
 from logrefinery.llm.common import stored, table
 
 
+def _row() -> Column:
+    """Tells documents apart even where ids repeat or are missing."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text"))
+
+
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought in line with the changed text."""
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", length)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = quality.judge_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    named = docs.withColumn("_row", _row())
+    kept = quality.judge_documents(named, key="_row").where("kept").select("_row")
+    return named.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.withColumn("_row", _row())
+    groups = simhash.near_duplicates(named, shingle_words=3, max_bits=2, key="_row")
+    firsts = stored(groups.where("_row = component_id").groupBy("_row").count(), "first-copies")
+    single = named.join(firsts.where("count = 1"), "_row", "left_semi")
+    if not firsts.where("count > 1").isEmpty():  # the same row was given more than once
+        again = named.join(firsts.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+        single = single.unionByName(again)
+    return single.select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; those left without any text go."""
     cut = sentences.remove_repeated_passages(docs)
-    return cut.where("n_removed = 0 OR trim(text) != ''").select(*docs.columns)
+    return _with_length(cut.where("n_removed = 0 OR trim(text) != ''").select(*docs.columns))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return personal.mask_personal_data(docs)
+    return _with_length(personal.mask_personal_data(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ MEASURES = {
     "symbols_per_word": 0.15,
     "marks_per_word": 0.35,
     "capitals_per_char": 0.2,
-    "repeated_line_share": 0.3,
-    "repeated_word_share": 0.2,
+    "echoed_word_share": 0.15,
+    "repeated_line_share": 0.5,
+    "repeated_word_share": 0.3,
 }
 
 
@@ -67,8 +68,8 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace ``text`` by counts over the whole text.
 
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, and
-    ``n_marks`` (exclamation and question marks) and ``n_capitals``.  Words are
-    runs of anything but ASCII white space; a null text counts as empty.
+    ``n_marks`` (exclamation and question marks), ``n_capitals`` and ``n_echoes``
+    (words equal to the one before).  Words are runs of anything but ASCII white space; a null text counts as empty.
     """
     other = [c for c in docs.columns if c != text]
     body = F.coalesce(F.col(text), F.lit(""))
@@ -92,6 +93,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_windows", windows)
     )
     unique = F.size(F.array_distinct("_windows")) == F.size("_windows")
+    echoes = F.zip_with(F.col("_words"), F.slice("_words", 2, F.size("_words")), lambda a, b: a == b)
     long = lambda c: c.cast("long")
     return counted.select(
         *other,
@@ -102,6 +104,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         long(F.when(unique, 0).otherwise(_covered_words(F.col("_windows")))).alias("n_repeat_words"),
         long(F.col("n_marks")).alias("n_marks"),
         long(F.col("n_capitals")).alias("n_capitals"),
+        long(F.size(F.filter(echoes, lambda same: same))).alias("n_echoes"),
         long(F.size("_lines")).alias("_n_lines"),
     )
 
@@ -171,6 +174,7 @@ def judge_documents(
             (F.col("n_symbols") / words).alias("symbols_per_word"),
             (F.col("n_marks") / words).alias("marks_per_word"),
             (F.col("n_capitals") / F.greatest("word_chars", F.lit(1))).alias("capitals_per_char"),
+            (F.col("n_echoes") / words).alias("echoed_word_share"),
             (F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1))).alias("repeated_line_share"),
             (F.col("n_repeat_words") / words).alias("repeated_word_share"),
         ),
