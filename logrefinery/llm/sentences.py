@@ -75,9 +75,13 @@ def remove_repeated_passages(
 
     runs = map_texts(found, "runs array<struct<at:int,n:int,run:bigint>>", start)
     runs = stored(runs.select("_key", "_text_hash", F.inline("runs")), "sentence-runs")
+    # Runs that occur once leave first.  Each table of runs is stored before the
+    # join that uses it, so that a run with very many places can be split there.
+    again = stored(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
+    runs = stored(runs.join(again, "run", "left_semi"), "repeated-places")
     place = F.struct("_key", "_text_hash", "at")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = runs.join(repeated.select("run", "first"), "run").where(place != F.col("first"))
+    firsts = stored(runs.groupBy("run").agg(F.min(place).alias("first")), "first-places")
+    later = runs.join(firsts, "run").where(place != F.col("first"))
     cuts = later.groupBy("_key", "_text_hash").agg(F.collect_set(F.struct("at", "n")).alias("_cuts"))
     same = F.col(key).eqNullSafe(F.col("_key")) & named["_text_hash"].eqNullSafe(cuts["_text_hash"])
     joined = named.join(cuts, same, "left").select(*docs.columns, "_cuts")
