@@ -171,13 +171,17 @@ def _sorted_out(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Of nodes with equal outer text, one goes on as a known witness for others
     with the same inner text.
     """
-    weight = F.sum(F.when(F.col("known"), 2).otherwise(1))
-    same = nodes.groupBy("inner", "outer").agg(
-        weight.alias("n"), F.min(F.struct("doc", "at", "lo", "hi")).alias("one")
-    )
+    weight = F.sum(F.when(F.col("known"), 2).otherwise(1)).alias("n")
+    # Inner texts that occur once leave first.  Each table is stored before the
+    # join that uses it, so that a text with very many places can be split there.
+    again = stored(nodes.groupBy("inner").agg(weight).where("n > 1").select("inner"), "inner-texts")
+    nodes = stored(nodes.join(again, "inner", "left_semi"), "shared-nodes")
+    same = nodes.groupBy("inner", "outer").agg(weight, F.min(F.struct("doc", "at", "lo", "hi")).alias("one"))
+    same = stored(same, "outer-texts")
     repeated = same.where("n > 1").select("inner", "outer")
     settled = nodes.where(~F.col("known")).join(repeated, ["inner", "outer"], "left_semi").select("doc", "at", "lo", "hi")
     mixed = same.groupBy("inner").agg(F.count("*").alias("texts"), F.min("n").alias("least")).where("texts > 1 AND least = 1")
+    mixed = stored(mixed.select("inner"), "mixed-texts")
     opened = same.join(mixed, "inner", "left_semi").select("one.*", (F.col("n") > 1).alias("known"))
     return settled, opened
 
