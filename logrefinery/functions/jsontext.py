@@ -2,9 +2,10 @@
 
 Spark's JSON reader stops after the first complete value and ignores whatever
 follows, so ``{"a":1} junk`` would parse.  To accept exactly one JSON object
-per text, the text is wrapped as ``[<text>,{}]`` and parsed as an array of
-maps: a clean object yields exactly two elements, while trailing text, a second
-value or a stray bracket either fails the parse or changes the element count.
+per text, the text is wrapped as ``[<text>,{"end":"<hash of text>"}]`` and parsed
+as an array of maps.  Only a clean object yields two elements of which the last
+holds the hash: trailing text, a second value or a stray bracket fails the
+parse, changes the count, or ends the array before the hash.
 The first element is the object as ``map<string,string>``; nested values come
 back as compact JSON text, strings unescaped, numbers as text, JSON null as
 NULL.  Everything stays inside one JVM-side ``from_json`` call per record.
@@ -37,15 +38,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _end_mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
 def wrapped_parse(text) -> Column:
-    """The raw ``[<text>,{}]`` parse; see ``object_from_wrapped``."""
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), "array<map<string,string>>", STRICT_JSON_OPTIONS)
+    """The parse of the wrapped text; see ``object_from_wrapped``."""
+    t = _col(text)
+    wrapped = F.concat(F.lit("["), t, F.lit(',{"end":"'), _end_mark(t), F.lit('"}]'))
+    return F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON_OPTIONS)
 
 
 def object_from_wrapped(text, wrapped) -> Column:
     """The object map when ``wrapped`` (the parse of ``text``) shows exactly one strict object, else NULL."""
     w = _col(wrapped)
-    return F.when(_col(text).rlike(_OPENS_OBJECT) & (F.size(w) == 2), w.getItem(0))
+    ended = (F.size(w) == 2) & (F.get(w, F.lit(1)).getItem("end") == _end_mark(_col(text)))
+    return F.when(_col(text).rlike(_OPENS_OBJECT) & ended, w.getItem(0))
 
 
 def parse_object(text) -> Column:
@@ -60,8 +68,9 @@ def parse_object(text) -> Column:
 def object_text(text) -> Column:
     """Compact JSON text of a text that is exactly one strict JSON object (key order kept), else NULL."""
     t = _col(text)
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", STRICT_JSON_OPTIONS)
-    ok = t.rlike(_OPENS_OBJECT) & (F.size(wrapped) == 2)
+    text_with_end = F.concat(F.lit("["), t, F.lit(',"'), _end_mark(t), F.lit('"]'))
+    wrapped = F.from_json(text_with_end, "array<string>", STRICT_JSON_OPTIONS)
+    ok = t.rlike(_OPENS_OBJECT) & (F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == _end_mark(t))
     return F.when(ok, wrapped.getItem(0))
 
 

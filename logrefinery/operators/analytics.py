@@ -155,7 +155,8 @@ def sessionize_by_inactivity(events: DataFrame, gap_minutes: int = 30, bucket: s
     new_session = (F.col("prev_ms").isNull() & (F.col("first_starts") == 1)) | (
         F.col("prev_ms").isNotNull() & (F.col("ms") - F.col("prev_ms") > gap_ms)
     )
-    running = Window.partitionBy("customerid", "b").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    # By value, not by row: events of the same millisecond belong to the same session.
+    running = Window.partitionBy("customerid", "b").orderBy("ms").rangeBetween(Window.unboundedPreceding, 0)
     numbered = (
         flagged.join(buckets, ["customerid", "b"])
         .withColumn("_n", F.sum(new_session.cast("long")).over(running))

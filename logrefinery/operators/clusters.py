@@ -3,49 +3,49 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrefinery import config
 
 
-def screen_time_shares(structured: DataFrame, max_screens: int = 50) -> tuple[DataFrame, list[str]]:
-    """Per customer, the share of viewStop duration spent on each of the busiest screens.
-
-    The screen axis is the ``max_screens`` screens with the most total time; the
-    rest fall into one ``other`` share so every customer's shares sum to 1.
-    """
+def screen_time_shares(structured: DataFrame) -> DataFrame:
+    """``customerid, screen, share, screen_time``: how each customer's viewStop time splits over all screens."""
     views = structured.where(
         (F.col("eventdisplayname") == config.VIEW_STOP) & F.col("customerid").isNotNull() & (F.col("duration") > 0)
     ).select("customerid", F.coalesce(F.col("atr_viewid"), F.lit("(none)")).alias("screen"), "duration")
-    top = (
-        views.groupBy("screen").agg(F.sum("duration").alias("t")).orderBy(F.desc("t"), F.asc("screen")).limit(max_screens)
-    )
-    screens = [r.screen for r in top.collect()]
-    labelled = views.withColumn("screen", F.when(F.col("screen").isin(screens), F.col("screen")).otherwise(F.lit("other")))
-    axis = screens + ["other"]
-    wide = labelled.groupBy("customerid").pivot("screen", axis).agg(F.sum("duration")).na.fill(0.0, subset=axis)
-    total = sum((F.col(f"`{s}`") for s in axis), F.lit(0.0))
-    shares = wide.select(
-        "customerid", total.alias("screen_time"), *[(F.col(f"`{s}`") / total).alias(f"share_{i}") for i, s in enumerate(axis)]
+    times = views.groupBy("customerid", "screen").agg(F.sum("duration").alias("time"))
+    totals = times.groupBy("customerid").agg(F.sum("time").alias("screen_time"))
+    return times.join(totals, "customerid").select(
+        "customerid", "screen", (F.col("time") / F.col("screen_time")).alias("share"), "screen_time"
     )
-    return shares, axis
 
 
 def screen_dwell_clusters(structured: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """``customerid, cluster, screen_time, top_screen, top_share`` from k-means over screen-time shares."""
-    shares, axis = screen_time_shares(structured)
-    cols = [f"share_{i}" for i in range(len(axis))]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(shares)
-    kk = max(1, min(k, vec.count()))
-    model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    scored = model.transform(vec)
-    best = F.greatest(*[F.struct(F.col(c).alias("s"), F.lit(axis[i]).alias("n")) for i, c in enumerate(cols)])
-    return scored.select(
+    """``customerid, cluster, screen_time, top_screen, top_share`` from k-means over screen-time shares.
+
+    Every screen is an axis of its own.  No customer with screen time gives no rows.
+    """
+    shares = screen_time_shares(structured).checkpoint()
+    customers = shares.select("customerid").distinct().count()
+    if customers == 0:
+        return shares.select("customerid", F.lit(0).alias("cluster"), "screen_time", F.col("screen").alias("top_screen"), F.col("share").alias("top_share"))
+    indexed = StringIndexer(inputCol="screen", outputCol="axis", stringOrderType="alphabetAsc").fit(shares)
+    axes = len(indexed.labels)
+    by_axis = F.map_from_entries(F.collect_list(F.struct(F.col("axis").cast("int"), "share")))
+    best = F.max(F.struct(F.col("share").alias("s"), F.col("screen").alias("n")))
+    people = indexed.transform(shares).groupBy("customerid").agg(
+        F.first("screen_time").alias("screen_time"), best.alias("best"), by_axis.alias("shares")
+    )
+    dense = F.transform(F.sequence(F.lit(0), F.lit(axes - 1)), lambda i: F.coalesce(F.element_at("shares", i), F.lit(0.0)))
+    vectors = people.select("customerid", "screen_time", "best", array_to_vector(dense).alias("features"))
+    model = KMeans(k=max(1, min(k, customers)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).select(
         "customerid",
         F.col("cluster").cast("int").alias("cluster"),
         "screen_time",
-        best.getField("n").alias("top_screen"),
-        best.getField("s").alias("top_share"),
+        F.col("best.n").alias("top_screen"),
+        F.col("best.s").alias("top_share"),
     )

@@ -54,5 +54,7 @@ def pagerank(
         ranks = nxt
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {done} steps: ranks still change by {delta:g}")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

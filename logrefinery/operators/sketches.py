@@ -1,4 +1,4 @@
-"""Approximate statistics with stated error bounds, computed in one distributed pass each."""
+"""Counts, quantiles and frequent keys per group, with stated error bounds where they are estimates."""
 
 from __future__ import annotations
 
@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(
-    rows: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """HyperLogLog++ distinct estimate per group, replaced by the exact count for small groups.
+def distinct_per_group(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact number of distinct non-null values per group; NULL is a group.
 
-    Small groups (estimate under ``exact_below``) are counted exactly in a
-    second aggregation restricted to them, so their answer carries no sketch
-    error while large groups keep the bounded-memory estimate.  NULL is a group.
+    Pairs are made distinct first, in every task before the shuffle, so that a
+    busy group is counted by many tasks.
     """
-    est = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(F.col(group).alias("_g"))
-    exact = (
-        rows.join(small, rows[group].eqNullSafe(small["_g"]), "left_semi")
-        .groupBy(group)
-        .agg(F.countDistinct(value).alias("exact"))
-        .withColumnRenamed(group, "_g")
-    )
-    joined = est.join(exact, est[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(group, F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias(f"{value}_est"))
+    pairs = rows.select(group, value).distinct()
+    return pairs.groupBy(group).agg(F.count(value).alias(f"{value}_est"))
 
 
 def quantiles_per_group(

@@ -367,7 +367,7 @@ def ingest_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     rows = R.dedup_first_received(tracked_top(spark, folder, distinct=False)).select("tarih", "customerid")
-    return S.approx_distinct_per_group(rows, "tarih", "customerid").withColumnRenamed("customerid_est", "customers_est")
+    return S.distinct_per_group(rows, "tarih", "customerid").withColumnRenamed("customerid_est", "customers_est")
 
 
 def approx_screen_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,31 +58,25 @@ def land_day_overwrite(
     """Land staged lines into ``out_path/date=/hour=/minute=``, replacing what the folder held.
 
     Rejects replace ``dead_letter``.  Returns the landed row count; an input
-    without a valid line writes nothing.
+    without a valid line leaves the folder without rows.
     """
     c = P.check_codec(codec)
     parsed = L.with_object(lines)
     rows = G.landing_rows(parsed, list(keys), clock)
     if dead_letter is not None:
         L.rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(dead_letter)
-    if rows.isEmpty():
+    if rows.isEmpty() and not path_exists(spark, out_path):
         return 0
-    P.cluster_by_keys(rows, P.MINUTE_KEYS).write.mode("overwrite").option("compression", c).partitionBy(
-        *P.MINUTE_KEYS
-    ).parquet(out_path)
-    return spark.read.parquet(out_path).count()
-
-
-def stage_raw_lines(spark: SparkSession, paths, scratch: str) -> DataFrame:
-    """Copy the matched files' lines to Parquet once and read them back (splittable from here on)."""
-    D.read_lines(spark, paths).write.mode("overwrite").parquet(scratch)
-    return spark.read.parquet(scratch)
+    # Static mode: the whole folder is replaced, whatever minutes the new rows fall in.
+    writer = P.cluster_by_keys(rows, P.MINUTE_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("compression", c).partitionBy(*P.MINUTE_KEYS).parquet(out_path)
+    return spark.read.schema(rows.schema).parquet(out_path).count()
 
 
 def ingest_mobile_day(
     spark: SparkSession,
     drop_root: str,
-    day: _dt.date | list[_dt.date],
+    day: _dt.date | list[_dt.date] | None = None,
     landing_table: str | None = None,
     landing_path: str | None = None,
     app: str = config.DEFAULT_APP,
@@ -91,7 +85,7 @@ def ingest_mobile_day(
     dead_letter: str | None = None,
     keys=None,
 ) -> IngestResult:
-    """Land one app's day (or several days) of gzip JSON-line files.
+    """Land one app's day (or several days; by default yesterday) of gzip JSON-line files.
 
     Reads ``*.gz`` directly in each day directory, skips unreadable files and
     sets invalid lines aside with file and line.  With ``landing_table`` the
@@ -101,12 +95,12 @@ def ingest_mobile_day(
     there under ``date=/hour=/minute=`` for a later ``copy_into_table``.  An
     empty day writes nothing.
     """
-    days = day if isinstance(day, list) else [day]
+    days = day if isinstance(day, list) else [day or D.day_before()]
     paths = [D.day_glob(drop_root, app, d) for d in days]
     c = P.check_codec(codec)
     scratch = fresh_dir(spark, "ingest")
-    lines = stage_raw_lines(spark, paths, f"{scratch}/lines")
-    skipped = [r.path for r in D.skipped_files(spark, paths, lines).collect()]
+    lines, left_out = D.stage_lines(spark, paths, f"{scratch}/lines")
+    skipped = [r.path for r in left_out.collect()]
     parsed = L.with_object(lines)
     keys = G.discover_keys(parsed) if keys is None else list(keys)
     if G.is_empty_batch(lines):
@@ -205,7 +199,7 @@ def backfill_mobile_days(
     d = first
     while d <= last:
         scratch = fresh_dir(spark, "backfill")
-        lines = stage_raw_lines(spark, D.day_glob(drop_root, app, d), f"{scratch}/lines")
+        lines, _ = D.stage_lines(spark, D.day_glob(drop_root, app, d), f"{scratch}/lines")
         target = f"{landing_root.rstrip('/')}/ingest_day={d.isoformat()}"
         dead = f"{dead_letter_root.rstrip('/')}/ingest_day={d.isoformat()}" if dead_letter_root else None
         n_rows = land_day_overwrite(spark, lines, target, clock, codec, dead, keys)
@@ -272,7 +266,8 @@ def refresh_screen_tables(spark: SparkSession, t: RefineTables, step: str | int
         TB.overwrite_table(spark, t.name("staging"), staged)
         written.append("staging")
     if 3 in steps:
-        TB.overwrite_table(spark, t.name("counted"), R.count_duplicate_logs(spark.table(t.name("staging"))))
+        counted = R.count_duplicate_logs(spark.table(t.name("staging")))
+        TB.overwrite_table(spark, t.name("counted"), counted.hint("rebalance", "tarih"))
         written.append("counted")
     if 4 in steps:
         structured = R.screen_events_structured(spark.table(t.name("staging")))

@@ -12,13 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 _APP = ("app_events",)
-_STRUCT = ("app_events", "structured_events")
 _LINES = ("line_objects",)
 _MSG = ("message_envelopes",)
 _HOURLY = ("message_envelopes", "terminal_hourly_cte")
 
 PARTS = {
-    "screen_events_structured": _STRUCT,
     "stage_log_text": _APP,
     "filter_dated_logs": _APP,
     "count_duplicate_logs": _APP,
@@ -30,8 +28,6 @@ PARTS = {
     "session_stops_without_view": _APP,
     "union_event_branches": _APP,
     "message_by_event": _APP,
-    "enter_exit_by_event": _APP,
-    "enter_time_hour": _APP,
     "duration_by_event": _APP,
     "session_summary": _APP,
     "screen_transitions": _APP,
@@ -39,11 +35,6 @@ PARTS = {
     "ingest_lag_by_day": _APP,
     "duplicate_rate_by_day": _APP,
     "rows_per_minute": _APP,
-    "daily_screen_activity": _STRUCT,
-    "hourly_event_profile": _STRUCT,
-    "customer_daily_activity": _STRUCT,
-    "push_inapp_engagement": _STRUCT,
-    "platform_version_mix": _STRUCT,
     "skip_malformed_lines": _LINES,
     "json_path_value": _LINES,
     "cast_json_numbers": _LINES,

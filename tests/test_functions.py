@@ -24,6 +24,8 @@ def test_strict_object_validity(spark):
         '{"a":1}]': False,
         '{"a":1}]}': False,
         '{"a":1},{"b":2}': False,
+        '{"a":1},{}] junk': False,
+        '{"a":1},{"end":"0"}] junk': False,
         '{"x":1}{"y":2}': False,
         "{'a':1}": False,
         "﻿{\"a\":1}": False,

@@ -124,3 +124,20 @@ def test_reordered_keys_count_separately(spark):
     a = '{"clientCreationDate":"2024-01-01T00:00:00Z","customerId":"c"}'
     b = '{"customerId":"c","clientCreationDate":"2024-01-01T00:00:00Z"}'
     assert R.count_duplicate_logs(staged(spark, [a, b, a])).count() == 2
+
+
+def test_structured_row_of_each_event_type(spark):
+    # Events made up for the test, one per type, with the values each type takes its columns from.
+    session = {"sessionId": "s1", "startDateTime": 1704060000000, "stopDateTime": 1704063600500, "duration": 3600}
+    attrs = {"duration": 12.5, "enterTime": "2024-01-01T01:00:00+03:00", "exitTime": "2024-01-01T01:00:12+03:00", "viewId": "v1"}
+    texts = [
+        line(event="view", name="viewStop", clientSession=session, attributes=attrs),
+        line(event="stop", name="clientSessionStop", clientSession={**session, "sessionId": "s2"}, attributes={"viewId": "v9"}),
+        line(event="click", name="buttonClick", clientSession=session, attributes={"viewId": "v1"}),
+        line(event="plain", name="appOpen"),
+    ]
+    rows = structured(spark, texts)
+    assert set(rows) == {("view", "viewStop"), ("stop", "clientSessionStop"), ("click", "buttonClick")}
+    view, stop, click = rows["view", "viewStop"], rows["stop", "clientSessionStop"], rows["click", "buttonClick"]
+    assert (view.duration, stop.duration, click.duration) == (12.5, 3600.0, 0.0)
+    assert view.tarih == stop.tarih == "2024-01-01"

@@ -27,7 +27,7 @@ def test_distinct_estimate_large_groups(spark):
     # Made-up ids: one large group that the sketch estimates, one small exact group.
     df = spark.range(0, 50_000).select(F.lit("big").alias("g"), (F.col("id") % 20_000).cast("string").alias("v"))
     df = df.union(spark.createDataFrame([("small", str(i)) for i in range(37)], "g string, v string"))
-    got = {r.g: r.v_est for r in sketches.approx_distinct_per_group(df, "g", "v").collect()}
+    got = {r.g: r.v_est for r in sketches.distinct_per_group(df, "g", "v").collect()}
     assert got["small"] == 37 and abs(got["big"] - 20_000) <= 0.05 * 20_000
 
 

@@ -25,11 +25,10 @@ def test_day_selection_and_line_numbers(spark, tmp_path):
     _write(f"{day}/broken.gz", ["plain text under a .gz name"], compress=False)
     _write(f"{root}/appId=app-b/year=2025/month=05/day=07/other.gz", ['{"e":5}'])
     _write(f"{root}/appId=app-a/year=2025/month=05/day=08/next.gz", ['{"f":6}'])
-    got = sorted((r.path.split("/")[-1], r.line_no, r.log_text) for r in D.read_day(spark, root, "app-a", dt.date(2025, 5, 7)).collect())
+    lines, skipped = D.stage_lines(spark, D.day_glob(root, "app-a", dt.date(2025, 5, 7)), str(tmp_path / "lines"))
+    got = sorted((r.path.split("/")[-1], r.line_no, r.log_text) for r in lines.collect())
     assert got == [("one.gz", 1, '{"a":1}'), ("one.gz", 2, ""), ("one.gz", 3, "not json"), ("one.gz", 4, '{"b":2}'), ("two.gz", 1, '{"c":3}')]
-    lines = D.read_day(spark, root, "app-a", dt.date(2025, 5, 7))
-    skipped = [r.path.split("/")[-1] for r in D.skipped_files(spark, D.day_glob(root, "app-a", dt.date(2025, 5, 7)), lines).collect()]
-    assert skipped == ["broken.gz"]
+    assert [r.path.split("/")[-1] for r in skipped.collect()] == ["broken.gz"]
     assert D.read_day(spark, root, "app-a", dt.date(2025, 5, 9)).count() == 0
 
 
@@ -48,3 +47,23 @@ def test_split_plain_file_numbers_lines_in_order(spark, tmp_path):
         assert rows.count() == n and bad == 0
     finally:
         spark.conf.set(key, before)
+
+
+def test_missing_day_and_cut_file_leave_the_others_whole(spark, tmp_path):
+    root = str(tmp_path / "drop")
+    names = {7: "a", 8: "b", 10: "c"}
+    for day, name in names.items():
+        _write(f"{root}/appId=app-a/year=2025/month=05/day={day:02d}/{name}.gz", [f'{{"{name}":{i}}}' for i in range(5000)])
+    cut = f"{root}/appId=app-a/year=2025/month=05/day=08/b.gz"
+    with open(cut, "rb") as fh:
+        data = fh.read()
+    with open(cut, "wb") as fh:  # cut off on purpose, as by a broken upload
+        fh.write(data[: len(data) // 2])
+    globs = [D.day_glob(root, "app-a", dt.date(2025, 5, d)) for d in range(7, 11)]
+    lines, skipped = D.stage_lines(spark, globs, str(tmp_path / "lines"))
+    assert {(r.path.split("/")[-1], r["count"]) for r in lines.groupBy("path").count().collect()} == {("a.gz", 5000), ("c.gz", 5000)}
+    assert [r.path.split("/")[-1] for r in skipped.collect()] == ["b.gz"]
+
+
+def test_default_day_is_yesterday():
+    assert D.day_before(dt.date(2025, 3, 1)) == dt.date(2025, 2, 28)
