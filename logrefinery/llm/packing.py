@@ -26,7 +26,8 @@ from logrefinery.llm.common import map_texts, stored
 # the usual split pattern spans the start of such a chunk, so chunks can be
 # encoded one by one.  U+001C to U+001F count as ordinary characters there.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_CACHE = 400_000
+_LEADS, _ENDS = re.compile(r"[^\S\x1c-\x1f]"), re.compile(r"[\S\x1c-\x1f]\Z")
+_CACHE = 1_000_000
 
 
 class ChunkEncoder:
@@ -43,6 +44,16 @@ class ChunkEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode chunks that start with white space and end without: joined, they stay apart, and one call does."""
+        if not chunks:
+            return
+        encoding = self._tokenizer.encode("".join(chunks), add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        ends = np.cumsum([len(c) for c in chunks])
+        cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], ends)).tolist()
+        self._known.update(zip(chunks, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
+
     def __call__(self, text: str) -> bytes:
         if any(s in text for s in self._special):
             return self._encode([text])[0]
@@ -51,7 +62,9 @@ class ChunkEncoder:
             if len(known) > _CACHE:
                 known.clear()
                 new = list(set(chunks))
-            known.update(zip(new, self._encode(new)))
+            alone = [c for c in new if not (_LEADS.match(c) and _ENDS.search(c))]
+            known.update(zip(alone, self._encode(alone)))
+            self._learn([c for c in new if c not in known])
         return b"".join([known[c] for c in chunks])
 
 
