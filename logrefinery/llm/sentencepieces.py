@@ -16,7 +16,7 @@ _SPACE = "▁"
 # No piece of the vocabulary has a space mark after another character, so every
 # surviving path has a boundary before each run of marks.
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_CACHE, _CACHED_LENGTH = 400_000, 48
+_CACHE, _CACHED_LENGTH = 1_000_000, 48
 
 
 class PieceModel:
@@ -56,7 +56,7 @@ class PieceModel:
         """Whether two pieces stay side by side when their joined text is merged."""
         pair = (left, right)
         if (known := self._joins.get(pair)) is None:
-            if len(self._joins) > 4 * _CACHE:
+            if len(self._joins) > _CACHE:
                 self._joins.clear()
             known = self._joins[pair] = self._merged(left + right) == ([left, right] if left else [right])
         return known
