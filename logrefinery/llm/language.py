@@ -68,7 +68,7 @@ def _separate(x: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, rounds:
     pace = 1 / (2 * float(weight.max()) + penalty)
     for step in range(rounds):
         short = np.maximum(0, 1 - sign * (x @ ahead)) * weight
-        new = ahead - pace * (-2 * x.T @ (sign * short) / len(x) + penalty * ahead)
+        new = ahead + pace * (x.T @ (sign * short) * (2 / len(x)) - penalty * ahead)
         ahead, w = new + step / (step + 3) * (new - w), new
     return names, w
 
