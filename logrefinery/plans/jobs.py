@@ -10,6 +10,7 @@ lineage is cut there.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import shutil
 from dataclasses import dataclass
 from urllib.parse import urlparse
@@ -69,7 +70,8 @@ def land_day_overwrite(
         return 0
     # Static mode: the whole folder is replaced, whatever minutes the new rows fall in.
     writer = P.cluster_by_keys(rows, P.MINUTE_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.option("compression", c).partitionBy(*P.MINUTE_KEYS).parquet(out_path)
+    with P.many_writers(spark):
+        writer.option("compression", c).partitionBy(*P.MINUTE_KEYS).parquet(out_path)
     return spark.read.schema(rows.schema).parquet(out_path).count()
 
 
@@ -126,10 +128,6 @@ def ingest_mobile_day(
         return IngestResult(None, 0, n_rej, skipped)
     if landing_table is not None:
         copy_into_table(spark, landing_table, staged, f"{scratch}/load_log")
-        if landing_path is None:
-            # The staged files were made by this run; they go only after the load succeeded.
-            _remove_own_dir(staged)
-            return IngestResult(None, n_rows, n_rej, skipped)
     return IngestResult(staged, n_rows, n_rej, skipped)
 
 
@@ -148,18 +146,21 @@ def append_to_landing(spark: SparkSession, table: str, rows: DataFrame, codec: s
         )
     seen = Observation(f"appended_{abs(hash(table))}")
     counted = rows.observe(seen, F.count(F.lit(1)).alias("n"))
-    TB.append_widening(spark, table, P.cluster_by_keys(counted, P.MINUTE_KEYS))
+    with P.many_writers(spark):
+        TB.append_widening(spark, table, P.cluster_by_keys(counted, P.MINUTE_KEYS))
     return int(seen.get["n"])
 
 
 def copy_into_table(
     spark: SparkSession, table: str, staged_path: str, load_log: str, table_location: str | None = None
 ) -> bool:
-    """Append one staged landing folder to ``table``, once.
+    """Add one staged landing folder to ``table``, once.
 
     New keys widen the table first (``ALTER TABLE ... ADD COLUMNS``); columns a
-    batch lacks are NULL.  ``load_log`` records loaded folders, so loading the
-    same folder again is a no-op (returns False).  The staged files are left
+    batch lacks are NULL.  The table is partitioned by ``load_id``, which names
+    the staged folder: a load that stopped half-way, or before it was logged,
+    is replaced when it runs again.  ``load_log`` records loaded folders, so
+    loading the same folder again is a no-op (returns False).  The staged files are left
     in place: removing them is up to the job that created them, after this
     call returned.
     """
@@ -167,11 +168,16 @@ def copy_into_table(
         done = spark.read.parquet(load_log).where(F.col("staged") == staged_path)
         if not done.isEmpty():
             return False
-    landed = P.read_partitioned_text(spark, staged_path)
+    load_id = hashlib.sha256(staged_path.encode()).hexdigest()
+    landed = P.read_partitioned_text(spark, staged_path).withColumn("load_id", F.lit(load_id))
     if not TB.table_exists(spark, table):
         location = table_location or fresh_dir(spark, "landing")
-        TB.create_table_if_absent(spark, table, TB.schema_ddl(landed.schema), location)
-    TB.append_widening(spark, table, landed)
+        TB.create_table_if_absent(spark, table, TB.schema_ddl(landed.schema), location, "load_id")
+    if [c.name for c in spark.catalog.listColumns(table) if c.isPartition] != ["load_id"]:
+        raise ValueError(f"{table} is not partitioned by load_id, so a repeated load could not be replaced")
+    TB.add_missing_columns(spark, table, landed)
+    spark.catalog.refreshTable(table)
+    TB.overwrite_partitions(spark, table, landed)
     spark.createDataFrame([(staged_path,)], "staged string").write.mode("append").parquet(load_log)
     return True
 
@@ -282,14 +288,17 @@ def upsert_structured_days(spark: SparkSession, t: RefineTables, new_staged: Dat
 
     ``new_staged`` is appended to staging; the days its structured rows fall on
     are recomputed from every staged text of those days and their ``tarih``
-    partitions overwritten (dynamic mode); other days keep their rows.
+    partitions overwritten (dynamic mode); other days keep their rows.  An empty
+    day and a missing one share a partition, so they are refreshed together.
     """
     staging = t.name("staging")
     touched = R.screen_events_structured(new_staged).select("tarih").distinct()
     TB.append_widening(spark, staging, new_staged.select("log_text"))
     spark.catalog.refreshTable(staging)
     all_top = R.with_top_fields(spark.table(staging))
-    day_rows = all_top.join(touched, all_top["tarih"].eqNullSafe(touched["tarih"]), "left_semi").select("log_text")
+    partition = F.when(all_top["tarih"] != "", all_top["tarih"])
+    touched = touched.select(F.when(F.col("tarih") != "", F.col("tarih")).alias("day"))
+    day_rows = all_top.join(touched, partition.eqNullSafe(touched["day"]), "left_semi").select("log_text")
     fresh = R.screen_events_structured(day_rows)
     TB.overwrite_partitions(spark, t.name("structured"), fresh)
     spark.catalog.refreshTable(t.name("structured"))
@@ -310,7 +319,8 @@ def check_refine_invariants(spark: SparkSession, t: RefineTables, fail: bool = T
     checks["sum_adet"] = (counted.agg(F.coalesce(F.sum("adet"), F.lit(0))).first()[0]) == dated
     top = R.filter_tracked(staging)
     winners = R.dedup_first_received(top)
-    dup = winners.groupBy(*R.DEDUP_KEYS).count()
+    # Without a day: rows of empty and of missing days are no longer told apart in the table.
+    dup = structured.where(F.col("tarih").isNotNull()).groupBy(*R.DEDUP_KEYS).count()
     checks["dedup_unique"] = dup.where(F.col("count") > 1).isEmpty()
     typed = R.extract_fields(winners)
     stops_all = typed.where(F.col("eventdisplayname") == config.SESSION_STOP).select(*R.DEDUP_KEYS)

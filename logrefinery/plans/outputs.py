@@ -58,7 +58,7 @@ def sink_compressed_parquet(spark: SparkSession, folder: str, codec: str = confi
 def sink_day_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{fresh_dir(spark, 'day-sink')}/data"
     P.write_day_partitioned(C.count_duplicate_logs(spark, folder), out)
-    return P.read_partitioned_text(spark, out, keys=("tarih",)).select("log_text", "adet", "tarih")
+    return P.read_day_partitioned(spark, out).select("log_text", "adet", "tarih")
 
 
 def sink_sized_files(spark: SparkSession, folder: str, max_rows: int = config.MAX_ROWS_PER_FILE) -> DataFrame:

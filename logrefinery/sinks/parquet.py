@@ -3,17 +3,20 @@
 Every writer appends files with job-unique names (Spark's commit protocol) and
 never rewrites existing files unless the caller asks for an overwrite.
 
-Before a partitioned write the rows are hash-partitioned on the partition keys
-into ``spark.sql.shuffle.partitions`` tasks, so each minute (or day) is written
-by one task as one file instead of one small file per input task and key.  A
-minute that is known to be very large can be spread over ``files_per_key``
-writers with a salt.  (AQE's rebalance would also split skewed keys, but it
-coalesces small inputs into a single writer task, which serialises the
-per-file commit cost of thousands of minute folders.)
+Before a partitioned write the rows are rebalanced on the partition keys into
+``spark.sql.shuffle.partitions`` tasks, so each minute (or day) is written by one
+task as one file instead of one small file per input task and key.  A share
+larger than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, such as a very
+busy minute, is split over several writers.  Minute writers keep small shares
+apart (``many_writers``): merged into few tasks, thousands of minute folders
+would be committed one after the other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,23 +34,31 @@ def check_codec(codec: str) -> str:
     return c
 
 
-def cluster_by_keys(df: DataFrame, keys, files_per_key: int = 1) -> DataFrame:
-    """Hash-partition rows on ``keys`` (plus a salt of ``files_per_key`` values) for a partitioned write."""
+def cluster_by_keys(df: DataFrame, keys) -> DataFrame:
+    """Bring rows of equal ``keys`` together for a partitioned write; very large shares are split."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(k) for k in keys]
-    if files_per_key > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_key))
-        cols.append(salt)
-    return df.repartition(n, *cols)
+    return df.hint("rebalance", n, *keys)
+
+
+@contextmanager
+def many_writers(spark: SparkSession) -> Iterator[None]:
+    """Writes started within keep their small shuffle partitions apart instead of merging them into few tasks."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def write_minute_partitioned(
-    df: DataFrame, path: str, codec: str = config.DEFAULT_CODEC, keys=MINUTE_KEYS, files_per_key: int = 1
+    df: DataFrame, path: str, codec: str = config.DEFAULT_CODEC, keys=MINUTE_KEYS
 ) -> None:
     """Append under ``date=/hour=/minute=``; the keys live in directory names, not in the files."""
     c = check_codec(codec)
-    clustered = cluster_by_keys(df, keys, files_per_key)
-    clustered.write.mode("append").option("compression", c).partitionBy(*keys).parquet(path)
+    with many_writers(df.sparkSession):
+        cluster_by_keys(df, keys).write.mode("append").option("compression", c).partitionBy(*keys).parquet(path)
 
 
 def write_flat(df: DataFrame, path: str, codec: str = config.DEFAULT_CODEC, drop=MINUTE_KEYS) -> None:
@@ -58,8 +69,18 @@ def write_flat(df: DataFrame, path: str, codec: str = config.DEFAULT_CODEC, drop
 
 def write_day_partitioned(df: DataFrame, path: str, key: str = "tarih", mode: str = "overwrite") -> None:
     """One ``tarih=`` directory per day; AQE's rebalance clusters a day's rows and splits a large day
-    over several writers (few keys, so its coalescing costs nothing here)."""
-    df.hint("rebalance", key).write.mode(mode).partitionBy(key).parquet(path)
+    over several writers (few keys, so its coalescing costs nothing here).
+
+    An empty day and a missing one share a directory; the column ``<key>_is_empty`` tells them apart.
+    """
+    marked = df.withColumn(f"{key}_is_empty", F.coalesce(F.col(key) == "", F.lit(False)))
+    marked.hint("rebalance", key).write.mode(mode).partitionBy(key).parquet(path)
+
+
+def read_day_partitioned(spark: SparkSession, path: str, key: str = "tarih") -> DataFrame:
+    """What ``write_day_partitioned`` wrote, with empty and missing days as they were."""
+    back = read_partitioned_text(spark, path, keys=(key,))
+    return back.withColumn(key, F.when(F.col(f"{key}_is_empty"), F.lit("")).otherwise(F.col(key))).drop(f"{key}_is_empty")
 
 
 def write_sized(df: DataFrame, path: str, max_rows: int = config.MAX_ROWS_PER_FILE, mode: str = "overwrite") -> None:

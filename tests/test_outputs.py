@@ -122,3 +122,46 @@ def test_upsert_equals_full_rebuild(spark, sf001):
 def test_scan_parquet_table_unions_batches(spark, sf001):
     got = outputs.scan_parquet_table(spark, sf001)
     assert got.count() == catalog.ingest_rows(spark, sf001).count()
+
+
+def _files_by_minute(path):
+    return {os.path.basename(p): sum(f.endswith(".parquet") for f in files) for p, _, files in os.walk(_local(path)) if "minute=" in p}
+
+
+def test_busy_minute_is_split_over_writers(spark):
+    busy = spark.range(0, 60_000, 1, 8).selectExpr("sha2(string(id), 256) AS v", "'d' AS date", "'00' AS hour", "'07' AS minute")
+    quiet = spark.range(0, 500, 1, 8).selectExpr("string(id) AS v", "'d' AS date", "'00' AS hour", "lpad(10 + id % 50, 2, '0') AS minute")
+    out = f"{fresh_dir(spark, 't-busy')}/data"
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "500k")
+    try:
+        P.write_minute_partitioned(busy.unionByName(quiet), out)
+    finally:
+        spark.conf.set(key, before)
+    files = _files_by_minute(out)
+    assert files.pop("minute=07") > 2
+    assert len(files) == 50 and sum(files.values()) <= 60
+    assert P.read_partitioned_text(spark, out).distinct().count() == 60_500
+
+
+def test_load_that_was_not_logged_is_replaced(spark):
+    root = fresh_dir(spark, "t-load")
+    rows = spark.createDataFrame([("a", "d", "00", "01"), ("b", "d", "00", "02")], "v string, date string, hour string, minute string")
+    P.write_minute_partitioned(rows, f"{root}/one")
+    P.write_minute_partitioned(rows.withColumn("w", F.lit("new")), f"{root}/two")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_load LOCATION '{root}/db'")
+    assert jobs.copy_into_table(spark, "t_load.landing", f"{root}/one", f"{root}/lost_log")
+    assert jobs.copy_into_table(spark, "t_load.landing", f"{root}/one", f"{root}/log")
+    assert jobs.copy_into_table(spark, "t_load.landing", f"{root}/two", f"{root}/log")
+    assert not jobs.copy_into_table(spark, "t_load.landing", f"{root}/two", f"{root}/log")
+    got = sorted((r.v, r.minute, r.w or "") for r in spark.table("t_load.landing").collect())
+    assert got == [("a", "01", ""), ("a", "01", "new"), ("b", "02", ""), ("b", "02", "new")]
+
+
+def test_empty_and_missing_days_stay_apart(spark):
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", "2025-05-05")], "log_text string, tarih string")
+    out = f"{fresh_dir(spark, 't-days')}/data"
+    P.write_day_partitioned(rows, out)
+    got = {r.log_text: r.tarih for r in P.read_day_partitioned(spark, out).collect()}
+    assert got == {"a": "", "b": None, "c": "2025-05-05"}
