@@ -58,19 +58,33 @@ def letter_counts(text: str | None) -> np.ndarray | None:
     return np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
-def _separate(x: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, rounds: int = 300) -> tuple[list[str], np.ndarray]:
-    """One linear support vector machine per label against all others: squared hinge loss, accelerated gradient."""
-    names = sorted(set(labels.tolist()))
-    sign = np.where(labels[:, None] == np.array(names), 1.0, -1.0).astype(np.float32)
-    share = (sign > 0).mean(0)
-    weight = np.where(sign > 0, 0.5 / share, 0.5 / np.maximum(1 - share, 1e-9)).astype(np.float32)  # rare labels count as much
-    w = ahead = np.zeros((x.shape[1], len(names)), np.float32)
-    pace = 1 / (2 * float(weight.max()) + penalty)
+def _separator(x: np.ndarray, sign: np.ndarray, penalty: float = 1e-3, rounds: int = 300, still: float = 1e-3) -> np.ndarray:
+    """Linear support vector machine for rows of ``sign`` 1 against -1: squared hinge loss, accelerated gradient.
+
+    Ends once a step changes the weights by less than the share ``still``.
+    """
+    share = (sign > 0).mean()
+    weight = np.where(sign > 0, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)  # the rarer side counts as much
+    w = ahead = np.zeros(x.shape[1], np.float32)
+    pace = np.float32(1 / (2 * float(weight.max()) + penalty))
     for step in range(rounds):
         short = np.maximum(0, 1 - sign * (x @ ahead)) * weight
-        new = ahead + pace * (x.T @ (sign * short) * (2 / len(x)) - penalty * ahead)
-        ahead, w = new + step / (step + 3) * (new - w), new
-    return names, w
+        new = ahead + pace * ((sign * short) @ x * np.float32(2 / len(x)) - np.float32(penalty) * ahead)
+        change = np.linalg.norm(new - w)
+        ahead, w = new + np.float32(step / (step + 3)) * (new - w), new
+        if change <= still * np.linalg.norm(new):
+            break
+    return w
+
+
+def _separate(x: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """One separator per label against all others; of two labels, one separator serves both."""
+    names = sorted(set(labels.tolist()))
+    if len(names) == 1:
+        return names, np.zeros((x.shape[1], 1), np.float32)
+    # One label at a time: products with a single vector do not copy the matrix.
+    found = [_separator(x, np.where(labels == name, 1, -1).astype(np.float32)) for name in names[: 1 if len(names) == 2 else None]]
+    return names, np.stack(found if len(names) > 2 else [found[0], -found[0]], axis=1)
 
 
 @dataclass
