@@ -15,8 +15,9 @@ from logrefinery.llm.common import map_texts
 _SPACE = "▁"
 # No piece of the vocabulary has a space mark after another character, so every
 # surviving path has a boundary before each run of marks.
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_CACHE, _CACHED_LENGTH = 1_000_000, 48
+_WORD = re.compile(" *[^ ]+| +")
+# Words and pairs of pieces that a worker remembers; they hold its memory to about 200 MB.
+_WORDS, _CACHED_LENGTH, _PAIRS = 600_000, 48, 400_000
 
 
 class PieceModel:
@@ -39,8 +40,12 @@ class PieceModel:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.bytes[i] = piece.replace(_SPACE, " ").encode()
         self.longest = max(map(len, self.ids))
+        # One string object per piece, so that remembered pairs share them.
+        self._known = {piece: piece for piece in self.ids}
         self._joins: dict[tuple[str, str], bool] = {}
+        # The words met last, and those met before them; a word in use moves to the former.
         self._words: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """A short text after all merges: always the best-scoring pair, leftmost first."""
@@ -56,7 +61,7 @@ class PieceModel:
         """Whether two pieces stay side by side when their joined text is merged."""
         pair = (left, right)
         if (known := self._joins.get(pair)) is None:
-            if len(self._joins) > _CACHE:
+            if len(self._joins) >= _PAIRS:
                 self._joins.clear()
             known = self._joins[pair] = self._merged(left + right) == ([left, right] if left else [right])
         return known
@@ -70,13 +75,13 @@ class PieceModel:
         that many last positions.  Once the paths back from all of these meet
         at one boundary, everything before it is given out and forgotten.
         """
-        text, last, base, due = "", [""], 0, 4 * self.longest
+        text, last, due, known = "", [""], 4 * self.longest, self._known
         for char in chars:
             text += char
             end = len(text)
             for size in range(1, min(self.longest, end) + 1):
-                piece = text[end - size :]
-                if (size == 1 or piece in self.scores) and last[end - size] is not None and self._follows(last[end - size], piece):
+                piece = known.get(text[end - size :]) or (char if size == 1 else None)
+                if piece and self._follows(last[end - size], piece):
                     last.append(piece)
                     break
             if end >= due:
@@ -112,12 +117,14 @@ class PieceModel:
         if not text:
             return np.empty(0, np.int32)
         known, out = self._words, []
-        for word in _WORD.findall(_SPACE + text.replace(" ", _SPACE)):
+        for word in _WORD.findall(" " + text.replace(_SPACE, " ")):
             if (ids := known.get(word)) is None:
-                ids = self._word(word)
+                if (ids := self._older_words.get(word)) is None:
+                    ids = self._word(word.replace(" ", _SPACE))
                 if len(word) <= _CACHED_LENGTH:
-                    if len(known) > _CACHE:
-                        known.clear()
+                    if len(known) >= _WORDS // 2:
+                        self._older_words, self._words = known, {}
+                        known = self._words
                     known[word] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
