@@ -14,38 +14,91 @@ from pyspark.sql.types import StructType
 
 from logrefinery.llm.common import map_texts, stored
 
+# Scripts written without spaces: East Asian characters with their punctuation,
+# and the letters of Thai, Lao, Tibetan, Burmese and Khmer.
+_WIDE = "\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uffef\U00020000-\U0003ffff"
+_NARROW = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
+_UNSPACED = re.compile(f"[{_WIDE}{_NARROW}]")
+_WIDE_ONE, _NARROW_ONE = re.compile(f"[{_WIDE}]"), re.compile(f"[{_NARROW}]")
+_WORD = re.compile(rf"[^\s{_WIDE}{_NARROW}]+|[{_WIDE}{_NARROW}]")
+
 # A sentence with its closing marks and the white space after them.
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+[\"')\]]*\s*|$)")
-_PART = re.compile(r"(?:\S+\s*){1,16}")
+_END = ".!?\n\u061f\u06d4\u0964\u0965\u0f0d\u104b\u1362\u17d4\u3002\uff01\uff1f\uff61"
+_SENTENCE = re.compile(rf"[^{_END}]*(?:[{_END}]+[\"')\]\u2019\u201d\u300d\u300f\uff09]*\s*|$)")
+
+# Words looked at together when a long sentence is cut; also the most words of a part.
+_WINDOW = 16
+
+
+def _cuts(words: list[str]) -> list[int]:
+    """The word with the smallest hash (the last of equals) in each window of words.
+
+    A cut depends on the words around it only, so all copies of a passage are
+    cut alike, whatever stands before them.
+    """
+    hashes = list(map(xxhash.xxh32_intdigest, words))
+    out, low, least = [], -1, 0
+    for last, value in enumerate(hashes[_WINDOW - 1 :], _WINDOW - 1):
+        if low <= last - _WINDOW:
+            window = hashes[last - _WINDOW + 1 : last + 1]
+            least = min(window)
+            window.reverse()
+            low = last - window.index(least)
+        elif value <= least:
+            low, least = last, value
+        else:
+            continue
+        out.append(low)
+    return out
 
 
 def sentences(text: str) -> list[str]:
-    """Consecutive parts that join to ``text``; a sentence is cut after every 16 words."""
+    """Consecutive parts that join to ``text``: sentences, those of more than 16 words cut at words chosen by hash."""
     parts = []
+    unspaced = not text.isascii() and _UNSPACED.search(text)
     for sentence in _SENTENCE.findall(text):
-        if len(sentence) > 64 and sentence.count(" ") >= 16:
-            cuts = [m.start() for m in _PART.finditer(sentence)][1:]
+        words = ()
+        if len(sentence) > _WINDOW:
+            words = _WORD.findall(sentence) if unspaced else sentence.split()
+        if len(words) > _WINDOW:
+            cuts, at, done = [], 0, 0
+            for i in _cuts(words):
+                for word in words[done:i]:
+                    at = sentence.index(word, at) + len(word)
+                done = i
+                if i:
+                    cuts.append(sentence.index(words[i], at))
             parts += [sentence[a:b] for a, b in zip([0, *cuts], [*cuts, len(sentence)])]
         elif sentence:
             parts.append(sentence)
     return parts
 
 
+def _tenths(part: str, words: list[str]) -> int:
+    """Length in tenths of a word; without spaces, two East Asian characters or five letters count as a word."""
+    if part.isascii() or not _UNSPACED.search(part):
+        return 10 * len(words)
+    wide, narrow = len(_WIDE_ONE.findall(part)), len(_NARROW_ONE.findall(part))
+    return 10 * (len(_WORD.findall(part)) - wide - narrow) + 5 * wide + 2 * narrow
+
+
 def spans(parts: list[str], min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
     """``start, length, hash`` of the shortest run from each sentence with at least so many sentences and words."""
     words = [p.split() for p in parts]
     plain = [" ".join(w) for w in words]
+    sizes = [_tenths(p, w) for p, w in zip(parts, words)]
     filled = [i for i, w in enumerate(words) if w]
+    least = 10 * min_words
     out, end, n = [], 0, 0
     for at, first in enumerate(filled):
-        while end < len(filled) and (n < min_words or end - at < min_sentences):
-            n += len(words[filled[end]])
+        while end < len(filled) and (n < least or end - at < min_sentences):
+            n += sizes[filled[end]]
             end += 1
-        if n < min_words or end - at < min_sentences:
+        if n < least or end - at < min_sentences:
             break
         run = " ".join([plain[i] for i in filled[at:end]])
         out.append((first, filled[end - 1] + 1 - first, xxhash.xxh64_intdigest(run.encode("utf-8", "replace")) - (1 << 63)))
-        n -= len(words[first])
+        n -= sizes[first]
     return out
 
 
@@ -55,7 +108,8 @@ def remove_repeated_passages(
     """``docs`` with ``text`` cut down, and ``n_sentences, n_removed`` added.
 
     Every run of consecutive sentences with at least ``min_sentences``
-    sentences and ``min_words`` words is hashed.  Where a run occurs more than
+    sentences and ``min_words`` words is hashed; parts of a long sentence count
+    as sentences, and text without spaces is measured in characters.  Where a run occurs more than
     once, in one document or several, its first place stays (smallest key, then
     text, then position) and the sentences of all other places go.  White space
     does not tell runs apart.  Null texts stay null; a text may become empty;
