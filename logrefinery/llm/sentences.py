@@ -83,23 +83,34 @@ def _tenths(part: str, words: list[str]) -> int:
 
 
 def spans(parts: list[str], min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
-    """``start, length, hash`` of the shortest run from each sentence with at least so many sentences and words."""
+    """``start, length, hash`` of the shortest runs with at least so many sentences and words.
+
+    These are the shortest run from each sentence and the shortest up to each
+    sentence: every longer run is made up of them.
+    """
     words = [p.split() for p in parts]
     plain = [" ".join(w) for w in words]
     sizes = [_tenths(p, w) for p, w in zip(parts, words)]
     filled = [i for i, w in enumerate(words) if w]
     least = 10 * min_words
-    out, end, n = [], 0, 0
-    for at, first in enumerate(filled):
-        while end < len(filled) and (n < least or end - at < min_sentences):
-            n += sizes[filled[end]]
-            end += 1
-        if n < least or end - at < min_sentences:
-            break
+    out, at, n = [], 0, 0
+    for end, last in enumerate(filled, 1):
+        n += sizes[last]
+        fresh = True
+        # The shortest run up to here starts at the last sentence that leaves enough;
+        # for the starts before it, this is the first end with enough.
+        while n >= least and end - at >= min_sentences:
+            n -= sizes[filled[at]]
+            at += 1
+            out.append((at - 1, end))
+            fresh = False
+        if fresh and at:
+            out.append((at - 1, end))
+    made = []
+    for at, end in out:
         run = " ".join([plain[i] for i in filled[at:end]])
-        out.append((first, filled[end - 1] + 1 - first, xxhash.xxh64_intdigest(run.encode("utf-8", "replace")) - (1 << 63)))
-        n -= sizes[first]
-    return out
+        made.append((filled[at], filled[end - 1] + 1 - filled[at], xxhash.xxh64_intdigest(run.encode("utf-8", "replace")) - (1 << 63)))
+    return made
 
 
 def remove_repeated_passages(
@@ -108,7 +119,8 @@ def remove_repeated_passages(
     """``docs`` with ``text`` cut down, and ``n_sentences, n_removed`` added.
 
     Every run of consecutive sentences with at least ``min_sentences``
-    sentences and ``min_words`` words is hashed; parts of a long sentence count
+    sentences and ``min_words`` words counts, found by the hashes of the
+    shortest such runs from and up to each sentence; parts of a long sentence count
     as sentences, and text without spaces is measured in characters.  Where a run occurs more than
     once, in one document or several, its first place stays (smallest key, then
     text, then position) and the sentences of all other places go.  White space
