@@ -23,10 +23,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Candidates for structural checks: whole runs of base64 or hex, PEM bodies and dotted tokens.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
-_HEX_ANY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{64,}|[0-9A-F]{64,})(?![0-9A-Za-z])")
+# In source and JSON strings a run may follow an escaped line break, whose letter is not part of it.
+_ESCAPED = r"(?<=\\[nrt])|(?!(?<=\\)[nrt])"
+_BASE64 = re.compile(rf"(?:{_ESCAPED}(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{{40,}}={{0,2}}")
+_HEX_ANY = re.compile(rf"(?:{_ESCAPED}(?<![0-9A-Za-z]))(?:[0-9a-f]{{64,}}|[0-9A-F]{{64,}})(?![0-9A-Za-z])")
 _PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})PRIVATE KEY-----([^-]*)-----END \1PRIVATE KEY-----")
-_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_SIGNED = re.compile(rf"(?:{_ESCAPED}(?<![A-Za-z0-9_-]))[A-Za-z0-9_-]{{8,}}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+
+# What stands between the base64 lines of a key: white space, its escapes, escaped
+# padding, and quote marks with the operators that join strings.
+_BETWEEN = re.compile(r"""\\+(?:u000[aAdD]|u003[dD]|[nrt])?|["'][\s+.,\\]*["']|["'\s]""")
 
 _INTEGER, _BYTES, _OBJECT, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
@@ -108,7 +114,7 @@ def structured_spans(text: str) -> list[tuple[str, int, int]]:
     """Private keys and signed tokens whose decoded structure is consistent."""
     out = []
     if "PRIVATE KEY" in text:
-        out += [("private_key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded("".join(m[2].split())))]
+        out += [("private_key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded(_BETWEEN.sub("", m[2])))]
     within = lambda m: any(a <= m.start() and m.end() <= b for _, a, b in out)
     for m in _BASE64.finditer(text):
         if is_private_key(_decoded(m[0])) and not within(m):
