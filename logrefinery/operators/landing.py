@@ -67,6 +67,11 @@ def discover_keys(parsed: DataFrame, obj: str = "obj", preferred=MOBILE_KEYS) ->
     return order_keys([r.k for r in keys.collect()], preferred)
 
 
+def all_keys(parsed: DataFrame) -> list[str]:
+    """The usual keys of a screen record, present or not, then any others found."""
+    return order_keys([*MOBILE_KEYS, *discover_keys(parsed)])
+
+
 def event_time(obj: Column, sources=("@timestamp", "clientCreationDate"), clock: _dt.datetime | None = None) -> Column:
     """First present, non-null source text, parsed as wall clock; unparseable or none gives the clock.
 

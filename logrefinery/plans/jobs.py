@@ -54,16 +54,17 @@ def land_day_overwrite(
     clock: _dt.datetime | None = None,
     codec: str = config.DEFAULT_CODEC,
     dead_letter: str | None = None,
-    keys=G.MOBILE_KEYS,
+    keys=None,
 ) -> int:
     """Land staged lines into ``out_path/date=/hour=/minute=``, replacing what the folder held.
 
+    Every top-level key found becomes a column, unless ``keys`` names them.
     Rejects replace ``dead_letter``.  Returns the landed row count; an input
     without a valid line leaves the folder without rows.
     """
     c = P.check_codec(codec)
     parsed = L.with_object(lines)
-    rows = G.landing_rows(parsed, list(keys), clock)
+    rows = G.landing_rows(parsed, G.all_keys(parsed) if keys is None else list(keys), clock)
     if dead_letter is not None:
         L.rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(dead_letter)
     if rows.isEmpty() and not path_exists(spark, out_path):
@@ -192,7 +193,7 @@ def backfill_mobile_days(
     clock: _dt.datetime | None = None,
     codec: str = config.DEFAULT_CODEC,
     dead_letter_root: str | None = None,
-    keys=G.MOBILE_KEYS,
+    keys=None,
 ) -> DataFrame:
     """Land every day of ``[first, last]`` one at a time; rerunning a day replaces its rows.
 
@@ -216,8 +217,11 @@ def backfill_mobile_days(
 
 
 def read_backfill(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The backfilled landing: every day folder, partition keys as text, without the day level."""
-    df = P.read_partitioned_text(spark, landing_root, keys=("ingest_day", *P.MINUTE_KEYS))
+    """The backfilled landing: every day folder, partition keys as text, without the day level.
+
+    Days may hold different keys; a column that a day lacks is NULL there.
+    """
+    df = P.read_partitioned_text(spark, landing_root, keys=("ingest_day", *P.MINUTE_KEYS), merge_schema=True)
     return df.drop("ingest_day")
 
 
