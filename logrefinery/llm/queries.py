@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logrefinery.llm import (
     language,
+    licences,
     neighbours,
     packing,
     personal,
@@ -92,3 +93,8 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal.find_personal_data(table(spark, folder, "documents"))
     counts = [f"n_{kind}" for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def documents_with_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document: places of phrases, and blocks that hold most words of a notice."""
+    return licences.find_licences(table(spark, folder, "documents"))
