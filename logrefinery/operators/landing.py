@@ -40,7 +40,10 @@ MOBILE_KEYS = (
 MESSAGE_KEYS = ("@timestamp", "host", "log", "id", "message")
 
 # Columns the landing layout computes itself; payload keys of these names are replaced.
-RESERVED = ("timestamp", "timestamp_str", "at_timestamp_str", "date", "hour", "minute", "parsed_message")
+RESERVED = (
+    "timestamp", "timestamp_str", "at_timestamp_str", "date", "hour", "minute", "parsed_message",
+    "load_id", "source_file", "recovered",
+)
 
 TIME_COLUMNS = ("timestamp", "timestamp_str", "at_timestamp_str", "date", "hour", "minute")
 

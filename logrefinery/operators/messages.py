@@ -58,6 +58,20 @@ def reject_bad_messages(records: DataFrame) -> DataFrame:
     return env.select("kafka_partition", "kafka_offset", "accepted")
 
 
+def rejected_messages(env: DataFrame) -> DataFrame:
+    """Dead-letter rows of records whose value is not one JSON object: ``source, position, raw, reason``."""
+    value = F.col("msg_value")
+    reason = (
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(F.trim(value) == "", F.lit("empty_value"))
+        .otherwise(F.lit("not_an_object"))
+    )
+    return env.where(~F.col("accepted")).select(
+        F.concat_ws("/", "topic", F.col("kafka_partition").cast("string")).alias("source"),
+        F.col("kafka_offset").alias("position"), value.alias("raw"), reason.alias("reason"),
+    )
+
+
 def inner_transaction(parsed_message: Column) -> Column:
     """Struct of the text leaves of ``transaction`` and ``terminal`` in the unwrapped message."""
     return object_fields(

@@ -11,31 +11,22 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import shutil
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from logrefinery import config
 from logrefinery.operators import landing as G
 from logrefinery.operators import lines as L
 from logrefinery.operators import refine as R
-from logrefinery.plans.workspace import fresh_dir, path_exists
+from logrefinery.plans.workspace import fresh_dir, path_exists, remove_fresh_dir
+from logrefinery.sinks import loads as LD
 from logrefinery.sinks import parquet as P
 from logrefinery.sinks import tables as TB
 from logrefinery.sources import drop as D
 
 
-def _remove_own_dir(path: str) -> None:
-    """Delete a scratch folder this run created (local file systems only; others are left for their TTL)."""
-    u = urlparse(path)
-    if u.scheme in ("", "file"):
-        shutil.rmtree(u.path, ignore_errors=True)
-
-
 DEAD_LETTER_SCHEMA = "source string, position bigint, raw string, reason string"
 
 
@@ -76,6 +67,13 @@ def land_day_overwrite(
     return spark.read.schema(rows.schema).parquet(out_path).count()
 
 
+def _write_rejects(parsed: DataFrame, path: str) -> None:
+    """Write the invalid lines of each load as JSON records in place of those of its earlier run."""
+    rejects = L.rejected_lines(parsed).withColumn(LD.LOAD, D.load_of_path("source"))
+    writer = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("ignoreNullFields", "false").partitionBy(LD.LOAD).json(path)
+
+
 def ingest_mobile_day(
     spark: SparkSession,
     drop_root: str,
@@ -87,102 +85,96 @@ def ingest_mobile_day(
     codec: str = config.DEFAULT_CODEC,
     dead_letter: str | None = None,
     keys=None,
+    write: LD.Writer = LD.replace_partitions,
 ) -> IngestResult:
     """Land one app's day (or several days; by default yesterday) of gzip JSON-line files.
 
     Reads ``*.gz`` directly in each day directory, skips unreadable files and
     sets invalid lines aside with file and line.  With ``landing_table`` the
-    rows are appended straight into that table, which is partitioned by
-    ``date/hour/minute`` (created on first use, widened with new keys), so the
-    minute folders are written once.  With ``landing_path`` they are written
-    there under ``date=/hour=/minute=`` for a later ``copy_into_table``.  An
-    empty day writes nothing.
+    rows are written straight into that table (created on first use, widened
+    with new keys).  Each day is one load there, so running it again replaces
+    its rows and rejects; see ``land_loads`` for writes that fail.  With
+    ``landing_path`` the rows are written there under ``date=/hour=/minute=``
+    for a later ``copy_into_table``.  A day without a valid line writes nothing.
     """
     days = day if isinstance(day, list) else [day or D.day_before()]
-    paths = [D.day_glob(drop_root, app, d) for d in days]
     c = P.check_codec(codec)
     scratch = fresh_dir(spark, "ingest")
-    lines, left_out = D.stage_lines(spark, paths, f"{scratch}/lines")
-    skipped = [r.path for r in left_out.collect()]
-    parsed = L.with_object(lines)
-    keys = G.discover_keys(parsed) if keys is None else list(keys)
-    if G.is_empty_batch(lines):
-        _remove_own_dir(scratch)
-        return IngestResult(None, 0, 0, skipped)
-    n_rej = 0
-    if dead_letter is not None:
-        rejects_out = f"{scratch}/rejected"
-        L.rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(rejects_out)
-        n_rej = spark.read.schema("source string").json(rejects_out).count()
-        if n_rej:
-            P.write_dead_letter(spark.read.json(rejects_out, schema=DEAD_LETTER_SCHEMA), dead_letter)
-    rows = G.landing_rows(parsed, keys, clock)
-    if landing_table is not None and landing_path is None:
-        n_rows = append_to_landing(spark, landing_table, rows, c)
-        _remove_own_dir(scratch)
-        return IngestResult(None, n_rows, n_rej, skipped)
-    staged = landing_path or f"{scratch}/landed"
-    P.write_minute_partitioned(rows, staged, c)
-    n_rows = spark.read.parquet(staged).count() if path_exists(spark, staged) else 0
-    if n_rows == 0:
-        _remove_own_dir(scratch)
-        return IngestResult(None, 0, n_rej, skipped)
-    if landing_table is not None:
-        copy_into_table(spark, landing_table, staged, f"{scratch}/load_log")
-    return IngestResult(staged, n_rows, n_rej, skipped)
-
-
-def append_to_landing(spark: SparkSession, table: str, rows: DataFrame, codec: str = config.DEFAULT_CODEC) -> int:
-    """Append landing rows to a ``date/hour/minute``-partitioned table; returns the rows appended.
-
-    The table is created on first use (Parquet with ``codec``) and widened
-    with new keys before the append; rows are clustered by minute so each
-    minute gets one new file per append.
-    """
-    if not TB.table_exists(spark, table):
-        data = [f for f in rows.schema.fields if f.name not in P.MINUTE_KEYS]
-        ddl = TB.schema_ddl(StructType(data)) + ", " + ", ".join(f"`{k}` STRING" for k in P.MINUTE_KEYS)
-        TB.create_table_if_absent(
-            spark, table, ddl, fresh_dir(spark, "landing"), ", ".join(P.MINUTE_KEYS), options={"compression": codec}
-        )
-    seen = Observation(f"appended_{abs(hash(table))}")
-    counted = rows.observe(seen, F.count(F.lit(1)).alias("n"))
-    with P.many_writers(spark):
-        TB.append_widening(spark, table, P.cluster_by_keys(counted, P.MINUTE_KEYS))
-    return int(seen.get["n"])
+    try:
+        lines, left_out = D.stage_lines(spark, [D.day_glob(drop_root, app, d) for d in days], f"{scratch}/lines")
+        skipped = [r.path for r in left_out.collect()]
+        if lines.isEmpty():
+            return IngestResult(None, 0, 0, skipped)
+        parsed = L.with_object(lines)
+        seen = Observation()
+        found = G.discover_keys(parsed.observe(seen, F.count("obj").alias("valid"), F.count(F.lit(1)).alias("lines")))
+        n_rows, n_rejected = seen.get["valid"], seen.get["lines"] - seen.get["valid"]
+        if dead_letter is not None and n_rejected:
+            _write_rejects(parsed, dead_letter)
+        if not n_rows:
+            return IngestResult(None, 0, n_rejected, skipped)
+        keys = found if keys is None else list(keys)
+        if landing_path is not None:
+            P.write_minute_partitioned(G.landing_rows(parsed, keys, clock), landing_path, c)
+        if landing_table is not None:
+            named = parsed.withColumn(LD.LOAD, D.load_of_path())
+            rows = G.landing_rows(named, keys, clock, keep=(LD.LOAD,))
+            LD.create_landing(spark, landing_table, rows, fresh_dir(spark, "landing"), c)
+            LD.land_loads(spark, landing_table, rows, [D.day_load(app, d) for d in days], write)
+        return IngestResult(landing_path, n_rows, n_rejected, skipped)
+    finally:
+        remove_fresh_dir(spark, scratch)
 
 
 def copy_into_table(
-    spark: SparkSession, table: str, staged_path: str, load_log: str, table_location: str | None = None
+    spark: SparkSession, table: str, staged_path: str, load_log: str, table_location: str | None = None, load: str | None = None
 ) -> bool:
     """Add one staged landing folder to ``table``, once.
 
     New keys widen the table first (``ALTER TABLE ... ADD COLUMNS``); columns a
-    batch lacks are NULL.  The table is partitioned by ``load_id``, which names
-    the staged folder: a load that stopped half-way, or before it was logged,
-    is replaced when it runs again.  ``load_log`` records loaded folders, so
-    loading the same folder again is a no-op (returns False).  The staged files are left
-    in place: removing them is up to the job that created them, after this
-    call returned.
+    batch lacks are NULL.  ``load`` names the load, by default after the staged
+    folder: one that stopped half-way, or before it was logged, is replaced when
+    it runs again.  ``load_log`` records finished loads, so loading the same one
+    again is a no-op (returns False).  The staged files are left in place; see
+    ``load_days`` for a job that stages and removes them.
     """
-    if path_exists(spark, load_log):
-        done = spark.read.parquet(load_log).where(F.col("staged") == staged_path)
-        if not done.isEmpty():
-            return False
-    load_id = hashlib.sha256(staged_path.encode()).hexdigest()
-    landed = P.read_partitioned_text(spark, staged_path).withColumn("load_id", F.lit(load_id))
-    if not TB.table_exists(spark, table):
-        location = table_location or fresh_dir(spark, "landing")
-        TB.create_table_if_absent(spark, table, TB.schema_ddl(landed.schema), location, "load_id")
-    if [c.name for c in spark.catalog.listColumns(table) if c.isPartition] != ["load_id"]:
-        raise ValueError(f"{table} is not partitioned by load_id, so a repeated load could not be replaced")
-    TB.add_missing_columns(spark, table, landed)
-    spark.catalog.refreshTable(table)
-    TB.overwrite_partitions(spark, table, landed)
-    spark.createDataFrame([(staged_path,)], "staged string").write.mode("append").parquet(load_log)
+    load = load or hashlib.sha256(staged_path.encode()).hexdigest()
+    if path_exists(spark, load_log) and not spark.read.parquet(load_log).where(F.col("load") == load).isEmpty():
+        return False
+    landed = P.read_partitioned_text(spark, staged_path)
+    LD.create_landing(spark, table, landed, table_location or fresh_dir(spark, "landing"))
+    LD.replace_partitions(spark, table, landed, {LD.LOAD: load})
+    logged = spark.createDataFrame([(load, staged_path)], "load string, staged string")
+    logged.coalesce(1).write.mode("append").parquet(load_log)
     return True
 
 
+def load_days(
+    spark: SparkSession, drop_root: str, days: list[_dt.date], table: str, load_log: str, app: str = config.DEFAULT_APP, **ingest
+) -> dict[_dt.date, int]:
+    """Stage each day's landing files, load them into ``table``, and remove them once the load is logged.
+
+    Returns the rows loaded per day.  A day that is logged is not read again.
+    If the job stops before a day is logged, its next run stages that day anew
+    and replaces what the stopped run had loaded.  Files staged by a stopped run
+    stay where they are, and nothing loads them.  ``ingest`` holds further
+    arguments of ``ingest_mobile_day``.
+    """
+    done = {r.load for r in spark.read.parquet(load_log).collect()} if path_exists(spark, load_log) else set()
+    loaded = {}
+    for day in days:
+        load = D.day_load(app, day)
+        if load in done:
+            continue
+        staged = fresh_dir(spark, f"staged-{load}")
+        result = ingest_mobile_day(spark, drop_root, day, landing_path=staged, app=app, **ingest)
+        if result.rows:
+            copy_into_table(spark, table, staged, load_log, load=load)
+            remove_fresh_dir(spark, staged)
+        loaded[day] = result.rows
+    return loaded
+
+
 def backfill_mobile_days(
     spark: SparkSession,
     drop_root: str,
@@ -211,7 +203,7 @@ def backfill_mobile_days(
         dead = f"{dead_letter_root.rstrip('/')}/ingest_day={d.isoformat()}" if dead_letter_root else None
         n_rows = land_day_overwrite(spark, lines, target, clock, codec, dead, keys)
         out.append((d, n_rows))
-        _remove_own_dir(scratch)
+        remove_fresh_dir(spark, scratch)
         d += _dt.timedelta(days=1)
     return spark.createDataFrame(out, "file_day date, rows bigint")
 

@@ -72,15 +72,7 @@ def sink_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{fresh_dir(spark, 'dead-letter')}/data"
     lines = L.rejected_lines(L.with_object(C.app_lines(spark, folder)))
     env = M.with_envelope(M.distinct_records(T.atm_messages(spark, folder)))
-    msgs = env.where(~F.col("accepted")).select(
-        F.concat_ws("/", "topic", F.col("kafka_partition").cast("string")).alias("source"),
-        F.col("kafka_offset").alias("position"),
-        F.col("msg_value").alias("raw"),
-        F.when(F.col("msg_value").isNull(), F.lit("null_value"))
-        .when(F.trim(F.col("msg_value")) == "", F.lit("empty_value"))
-        .otherwise(F.lit("not_an_object"))
-        .alias("reason"),
-    )
+    msgs = M.rejected_messages(env)
     P.write_dead_letter(lines, out)
     P.write_dead_letter(msgs, out)
     return spark.read.schema("source string, position bigint, raw string, reason string").json(out)
@@ -94,7 +86,9 @@ def _tables(spark: SparkSession) -> J.RefineTables:
 
 
 def _landing_ddl(spark: SparkSession, folder: str) -> str:
-    return TB.schema_ddl(C.ingest_rows(spark, folder).schema)
+    """Columns of the landing table: one for every top-level key that the app's records hold."""
+    parsed = L.with_object(C.app_lines(spark, folder, distinct=False))
+    return TB.schema_ddl(G.landing_rows(parsed, G.discover_keys(parsed)).schema)
 
 
 def create_table_if_absent(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders handed out in this run; only these may be removed again.
+_made: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root, one per run."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def remove_fresh_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``fresh_dir`` handed out in this run; any other path is an error."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _made.discard(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -25,7 +25,7 @@ STRUCTURED_DDL = (
 )
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
@@ -53,7 +53,7 @@ def create_table_if_absent(
         if options:
             opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns_ddl}) USING parquet{opts}{part} LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns_ddl}) USING parquet{opts}{part} LOCATION '{location}'"
         )
     return existed
 
@@ -100,7 +100,7 @@ def add_missing_columns(spark: SparkSession, name: str, df: DataFrame) -> list[s
     new = [f for f in df.schema.fields if f.name.lower() not in have]
     if new:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in new)
-        spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
+        spark.sql(f"ALTER TABLE {quoted(name)} ADD COLUMNS ({cols})")
     return [f.name for f in new]
 
 

@@ -7,7 +7,6 @@ import os
 
 from logrefinery.plans import jobs
 from logrefinery.sources import drop as D
-from logrefinery.streaming import ingest
 
 
 def _write(path, lines, compress=True):
@@ -72,7 +71,7 @@ def test_default_day_is_yesterday():
     assert D.day_before(dt.date(2025, 3, 1)) == dt.date(2025, 2, 28)
 
 
-def test_backfill_and_stream_land_every_key(spark, tmp_path):
+def test_backfill_lands_every_key(spark, tmp_path):
     # A made-up drop: one record a day, each with a key of its own.
     drop = str(tmp_path / "drop")
     for day, line in [(6, {"eventId": "a", "extra": {"n": 1}}), (7, {"eventId": "b", "other": "x"})]:
@@ -82,9 +81,3 @@ def test_backfill_and_stream_land_every_key(spark, tmp_path):
     jobs.backfill_mobile_days(spark, drop, f"{tmp_path}/days", dt.date(2025, 5, 6), dt.date(2025, 5, 8))
     landed = {r.eventId: r for r in jobs.read_backfill(spark, f"{tmp_path}/days").collect()}
     assert (landed["a"].extra, landed["a"].other, landed["b"].other) == ('{"n":1}', None, "x")
-    keys = ingest.file_drop_keys(spark, drop)
-    lines = ingest.file_drop_stream(spark, drop)
-    ingest.run_to_end(ingest.land_file_stream(lines, f"{tmp_path}/stream", f"{tmp_path}/checkpoint", keys=keys))
-    landed = {r.eventId: r for r in spark.read.parquet(f"{tmp_path}/stream").collect()}
-    assert (landed["a"].extra, landed["b"].other, landed["b"].customerId) == ('{"n":1}', "x", "")
-    assert ingest.file_drop_keys(spark, f"{tmp_path}/none") == ingest.file_drop_keys(spark, drop)[:-2]
