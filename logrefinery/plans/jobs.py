@@ -20,6 +20,7 @@ from logrefinery import config
 from logrefinery.operators import landing as G
 from logrefinery.operators import lines as L
 from logrefinery.operators import refine as R
+from logrefinery.plans.compaction import read_landing
 from logrefinery.plans.workspace import fresh_dir, path_exists, remove_fresh_dir
 from logrefinery.sinks import loads as LD
 from logrefinery.sinks import parquet as P
@@ -264,7 +265,7 @@ def refresh_screen_tables(spark: SparkSession, t: RefineTables, step: str | int
         raise ValueError(f"step must be 2, 3, 4 or 'all', got {step!r}")
     written = []
     if 2 in steps:
-        staged = R.stage_log_text(spark.table(t.name("landing")))
+        staged = R.stage_log_text(read_landing(spark, t.name("landing")))
         TB.overwrite_table(spark, t.name("staging"), staged)
         written.append("staging")
     if 3 in steps:

@@ -46,13 +46,17 @@ def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, fixed: dict[str, str] | None) -> None:
+def replace_partitions(
+    spark: SparkSession, table: str, rows: DataFrame, fixed: dict[str, str] | None, arranged: bool = False
+) -> None:
     """Write ``rows`` to a partitioned table in place of what it holds there.
 
     ``fixed`` names leading partition keys and their values: everything below
     them is replaced, also partitions without a new row.  If it is empty, the
     partitions that get rows are replaced; if it is ``None``, the rows are
-    added, which is the fastest.  New columns widen the table.
+    added, which is the fastest.  New columns widen the table.  Each partition is
+    written by one task, a very large one by several, unless the rows are
+    ``arranged`` in tasks as they should stand in files.
     """
     add, fixed = fixed is None, fixed or {}
     TB.add_missing_columns(spark, table, rows)
@@ -67,7 +71,8 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, fixed:
     spark.conf.set(setting, "static" if fixed else "dynamic")
     try:
         with P.many_writers(spark):
-            clustered = P.cluster_by_keys(aligned, [k for k in keys if k not in fixed]) if set(keys) - set(fixed) else aligned
+            open_keys = [k for k in keys if k not in fixed]
+            clustered = P.cluster_by_keys(aligned, open_keys) if open_keys and not arranged else aligned
             spark.sql(f"INSERT {'INTO' if add else 'OVERWRITE'} TABLE {TB.quoted(table)} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=clustered)
     finally:
         spark.conf.set(setting, before)
