@@ -7,8 +7,14 @@ as an array of maps.  Only a clean object yields two elements of which the last
 holds the hash: trailing text, a second value or a stray bracket fails the
 parse, changes the count, or ends the array before the hash.
 The first element is the object as ``map<string,string>``; nested values come
-back as compact JSON text, strings unescaped, numbers as text, JSON null as
-NULL.  Everything stays inside one JVM-side ``from_json`` call per record.
+back as compact JSON text, strings unescaped, numbers as written, JSON null as
+NULL.
+
+That reader respells numbers such as ``2.50`` and does not tell the string
+``"{}"`` from an object.  Texts that hold such values are marked first: every
+string gets the letter S in front, and numbers, true, false and null become
+strings that start with N.  What is read then shows its type and spelling, and
+the marks are taken off again.  A text without such values is read as it is.
 """
 
 from __future__ import annotations
@@ -34,6 +40,15 @@ STRICT_JSON_OPTIONS = {
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
 
 
+# Texts to mark: a number with a fraction, an exponent or a signed zero, or a string that may start like an object or array.
+_NEEDS_MARKS = r'[:\[,{][ \t\r\n]*(?:-?[0-9]+[.eE]|-0|"[ \t]*[{\[\\])'
+# One JSON string, and a number or word as JSON allows them.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+|true|false|null)(?![-+.0-9A-Za-z])"
+# In compact JSON, quote marks that open a string follow one of these; quote marks within strings follow a backslash.
+_OPENING = r"(?<=[\[{,:])"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,18 +57,60 @@ def _end_mark(text: Column) -> Column:
     return F.hex(F.xxhash64(text))
 
 
-def wrapped_parse(text) -> Column:
-    """The parse of the wrapped text; see ``object_from_wrapped``."""
+def needs_marks(text) -> Column:
+    """Whether a plain read would change the spelling or hide the type of some value."""
+    return _col(text).rlike(_NEEDS_MARKS)
+
+
+def marked(text) -> Column:
+    """The text with S in front of every string, and all other scalars as strings that start with N."""
+    strings = F.regexp_replace(_col(text), _STRING[:1] + "(" + _STRING[1:-1] + ')"', '"S$1"')
+    return F.regexp_replace(strings, rf'\G((?:[^"0-9tfn-]++|{_STRING})*+)({_PLAIN})', '$1"N$2"')
+
+
+def _unmarked(value: Column) -> Column:
+    """The text of a value that was read from a marked text."""
+    nested = F.regexp_replace(F.regexp_replace(value, _OPENING + '"N([^"]*)"', "$1"), _OPENING + '"S', '"')
+    return (
+        F.when(value.startswith("S"), F.substring(value, 2, 2**31 - 1))
+        .when(value != "Nnull", F.when(value.startswith("N"), F.substring(value, 2, 2**31 - 1)).otherwise(nested))
+    )
+
+
+def marked_entries(parsed: Column) -> Column:
+    """``key, value`` of an object read from a marked text, values still marked; of a repeated key the last counts."""
+    keys, values = F.map_keys(parsed), F.map_values(parsed)
+    last = lambda key: F.element_at(values, (F.size(keys) - F.array_position(F.reverse(keys), key) + 1).cast("int"))
+    return F.transform(
+        F.array_distinct(keys), lambda key: F.struct(F.substring(key, 2, 2**31 - 1).alias("key"), last(key).alias("value"))
+    )
+
+
+def wrapped_parse(text, marks: bool | None = None) -> Column:
+    """The parse of the wrapped text; see ``object_from_wrapped``.  It is marked where needed, or as ``marks`` says."""
     t = _col(text)
-    wrapped = F.concat(F.lit("["), t, F.lit(',{"end":"'), _end_mark(t), F.lit('"}]'))
+    body = F.when(needs_marks(t), marked(t)).otherwise(t) if marks is None else marked(t) if marks else t
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"end":"'), _end_mark(t), F.lit('"}]'))
     return F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON_OPTIONS)
 
 
+def is_one_object(text, wrapped) -> Column:
+    """Whether ``wrapped`` (the parse of ``text``) shows exactly one strict object."""
+    w = _col(wrapped)
+    return _col(text).rlike(_OPENS_OBJECT) & (F.size(w) == 2) & (F.get(w, F.lit(1)).getItem("end") == _end_mark(_col(text)))
+
+
 def object_from_wrapped(text, wrapped) -> Column:
     """The object map when ``wrapped`` (the parse of ``text``) shows exactly one strict object, else NULL."""
-    w = _col(wrapped)
-    ended = (F.size(w) == 2) & (F.get(w, F.lit(1)).getItem("end") == _end_mark(_col(text)))
-    return F.when(_col(text).rlike(_OPENS_OBJECT) & ended, w.getItem(0))
+    found = _col(wrapped).getItem(0)
+    plain = F.map_from_entries(F.transform(marked_entries(found), lambda e: F.struct(e["key"], _unmarked(e["value"]))))
+    return F.when(is_one_object(text, wrapped), F.when(needs_marks(text), plain).otherwise(found))
+
+
+def string_keys(text, wrapped) -> Column:
+    """Keys of the object whose value is a string that looks like an object or array; NULL for most texts."""
+    looks_nested = F.filter(marked_entries(_col(wrapped).getItem(0)), lambda e: e["value"].rlike(r"^S\s*[{\[]"))
+    return F.when(is_one_object(text, wrapped) & needs_marks(text), looks_nested["key"])
 
 
 def parse_object(text) -> Column:
@@ -90,10 +147,26 @@ def text_struct(fields) -> StructType:
     return StructType(out)
 
 
+def _marked_struct(fields) -> StructType:
+    return StructType(
+        [StructField("S" + f[0], _marked_struct(f[1])) if isinstance(f, tuple) else StructField("S" + f, StringType()) for f in fields]
+    )
+
+
+def _unmarked_struct(parsed: Column, fields) -> Column:
+    leaves = [
+        _unmarked_struct(parsed.getField("S" + f[0]), f[1]).alias(f[0]) if isinstance(f, tuple) else _unmarked(parsed.getField("S" + f)).alias(f)
+        for f in fields
+    ]
+    return F.when(parsed.isNotNull(), F.struct(*leaves))
+
+
 def object_fields(json_text, fields) -> Column:
     """Struct of text leaves read from the JSON object text of a nested value.
 
     A nested value that is not an object gives NULL leaves; a leaf holding an
-    object or array gives its compact JSON text.
+    object or array gives its compact JSON text, and a number is as written.
     """
-    return F.from_json(_col(json_text), text_struct(fields), STRICT_JSON_OPTIONS)
+    t = _col(json_text)
+    exact = _unmarked_struct(F.from_json(marked(t), _marked_struct(fields), STRICT_JSON_OPTIONS), fields)
+    return F.when(needs_marks(t), exact).otherwise(F.from_json(t, text_struct(fields), STRICT_JSON_OPTIONS))

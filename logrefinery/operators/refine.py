@@ -30,7 +30,7 @@ from logrefinery.functions.times import (
     iso_wall_clock,
     text_to_timestamp,
 )
-from logrefinery.operators.lines import materialize, with_object
+from logrefinery.operators.lines import inner, materialize, with_object
 
 DEDUP_KEYS = ("tarih", "customerid", "eventid")
 STOP_VIEW_KEYS = ("customerid", "atr_viewid", "cs_sessionid", "tarih")
@@ -107,10 +107,11 @@ def with_top_fields(staged: DataFrame, tracked_only: bool = False) -> DataFrame:
     Texts that are not one JSON object get NULL leaves (and are dropped when
     ``tracked_only``).  ``tarih`` is the first ten characters of the creation date.
     """
-    parsed = with_object(staged, "log_text", "_obj")
+    parsed = with_object(staged, "log_text", "_obj", quoted="_quoted")
     obj = F.col("_obj")
     cols = _passthrough(staged) + [obj.isNotNull().alias("is_object")]
-    cols += [obj.getItem(key).alias(name) for name, key in TOP_LEAVES]
+    nested = {"attributes_json", "session_json", "device_json"}
+    cols += [(inner(key, "_obj", "_quoted") if name in nested else obj.getItem(key)).alias(name) for name, key in TOP_LEAVES]
     out = parsed.select(*cols)
     out = out.withColumn("tarih", day_from_iso("created_text"))
     if tracked_only:

@@ -21,6 +21,7 @@ from logrefinery.operators import landing as G
 from logrefinery.operators import lines as L
 from logrefinery.operators import messages as M
 from logrefinery.operators import refine as R
+from logrefinery.operators import schema_drift as SD
 from logrefinery.operators import sketches as S
 from logrefinery.sources import tables as T
 
@@ -42,7 +43,7 @@ def app_lines(spark: SparkSession, folder: str, app: str = config.DEFAULT_APP, d
 
 def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct line of the line table that is one strict JSON object, with its parse ``obj``."""
-    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)))
+    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)), quoted="quoted")
     return parsed.where(F.col("obj").isNotNull())
 
 
@@ -137,9 +138,9 @@ def create_event_view(spark: SparkSession, folder: str, name: str = "screen_even
 
 
 def json_path_value(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)))
-    attrs = jsontext.object_fields(F.col("obj").getItem("attributes"), ["viewId"])
-    sess = jsontext.object_fields(F.col("obj").getItem("clientSession"), ["startDateTime"])
+    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)), quoted="quoted")
+    attrs = jsontext.object_fields(L.inner("attributes"), ["viewId"])
+    sess = jsontext.object_fields(L.inner("clientSession"), ["startDateTime"])
     return parsed.select(
         "path",
         "line_no",
@@ -151,7 +152,7 @@ def json_path_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_json_numbers(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_lines(spark, folder)
-    attrs = jsontext.object_fields(F.col("obj").getItem("attributes"), ["duration"])
+    attrs = jsontext.object_fields(L.inner("attributes"), ["duration"])
     return v.select(
         "path",
         "line_no",
@@ -167,7 +168,7 @@ def day_from_iso(spark: SparkSession, folder: str) -> DataFrame:
 
 def iso_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_lines(spark, folder)
-    attrs = jsontext.object_fields(F.col("obj").getItem("attributes"), ["enterTime"])
+    attrs = jsontext.object_fields(L.inner("attributes"), ["enterTime"])
     return v.select(
         "path",
         "line_no",
@@ -178,7 +179,7 @@ def iso_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_millis_to_text(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_lines(spark, folder)
-    sess = jsontext.object_fields(F.col("obj").getItem("clientSession"), ["startDateTime"])
+    sess = jsontext.object_fields(L.inner("clientSession"), ["startDateTime"])
     return v.select(
         "path",
         "line_no",
@@ -193,6 +194,12 @@ def parse_time_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return v.select("path", "line_no", times.parse_time_lenient(created, CLOCK).alias("parsed"))
 
 
+def log_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types in the gzip files of every app, with the first and last day of each."""
+    files = T.drop_files(spark, folder).where(F.col("codec") == "gzip")
+    return SD.log_schema_drift(T.screen_log_lines(spark, folder), files)
+
+
 def skip_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.line_validity(T.screen_log_lines(spark, folder))
 
