@@ -10,11 +10,12 @@ The first element is the object as ``map<string,string>``; nested values come
 back as compact JSON text, strings unescaped, numbers as written, JSON null as
 NULL.
 
-That reader respells numbers such as ``2.50`` and does not tell the string
-``"{}"`` from an object.  Texts that hold such values are marked first: every
-string gets the letter S in front, and numbers, true, false and null become
-strings that start with N.  What is read then shows its type and spelling, and
-the marks are taken off again.  A text without such values is read as it is.
+That reader respells numbers such as ``2.50``.  Where the spelling counts
+(``spelled``), texts with such numbers are marked first: every string gets the
+letter S in front, and numbers, true, false and null become strings that start
+with N.  What is read then shows its type and spelling, and the marks are taken
+off again.  It does not tell the string ``"{}"`` from an object either;
+``inner_objects`` does.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ STRICT_JSON_OPTIONS = {
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
 
 
-# Texts to mark: a number with a fraction, an exponent or a signed zero, or a string that may start like an object or array.
-_NEEDS_MARKS = r'[:\[,{][ \t\r\n]*(?:-?[0-9]+[.eE]|-0|"[ \t]*[{\[\\])'
+# Numbers that a plain read would respell: with a fraction, an exponent or a signed zero.
+_NEEDS_MARKS = r"[:\[,][ \t\r\n]*(?:-?[0-9]+[.eE]|-0)"
+# Strings that may look like an object once they are read.
+_LIKE_OBJECT = r':[ \t\r\n]*"[ \t]*[{\\]'
 # One JSON string, and a number or word as JSON allows them.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _PLAIN = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+|true|false|null)(?![-+.0-9A-Za-z])"
@@ -58,7 +61,7 @@ def _end_mark(text: Column) -> Column:
 
 
 def needs_marks(text) -> Column:
-    """Whether a plain read would change the spelling or hide the type of some value."""
+    """Whether a plain read would change the spelling of some number."""
     return _col(text).rlike(_NEEDS_MARKS)
 
 
@@ -86,10 +89,10 @@ def marked_entries(parsed: Column) -> Column:
     )
 
 
-def wrapped_parse(text, marks: bool | None = None) -> Column:
-    """The parse of the wrapped text; see ``object_from_wrapped``.  It is marked where needed, or as ``marks`` says."""
+def wrapped_parse(text, spelled: bool = False, marks: bool = False) -> Column:
+    """The parse of the wrapped text; see ``object_from_wrapped``.  ``marks`` marks every text, ``spelled`` where needed."""
     t = _col(text)
-    body = F.when(needs_marks(t), marked(t)).otherwise(t) if marks is None else marked(t) if marks else t
+    body = marked(t) if marks else F.when(needs_marks(t), marked(t)).otherwise(t) if spelled else t
     wrapped = F.concat(F.lit("["), body, F.lit(',{"end":"'), _end_mark(t), F.lit('"}]'))
     return F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON_OPTIONS)
 
@@ -100,17 +103,24 @@ def is_one_object(text, wrapped) -> Column:
     return _col(text).rlike(_OPENS_OBJECT) & (F.size(w) == 2) & (F.get(w, F.lit(1)).getItem("end") == _end_mark(_col(text)))
 
 
-def object_from_wrapped(text, wrapped) -> Column:
+def object_from_wrapped(text, wrapped, spelled: bool = False) -> Column:
     """The object map when ``wrapped`` (the parse of ``text``) shows exactly one strict object, else NULL."""
     found = _col(wrapped).getItem(0)
-    plain = F.map_from_entries(F.transform(marked_entries(found), lambda e: F.struct(e["key"], _unmarked(e["value"]))))
-    return F.when(is_one_object(text, wrapped), F.when(needs_marks(text), plain).otherwise(found))
+    if spelled:
+        plain = F.map_from_entries(F.transform(marked_entries(found), lambda e: F.struct(e["key"], _unmarked(e["value"]))))
+        found = F.when(needs_marks(text), plain).otherwise(found)
+    return F.when(is_one_object(text, wrapped), found)
 
 
-def string_keys(text, wrapped) -> Column:
-    """Keys of the object whose value is a string that looks like an object or array; NULL for most texts."""
-    looks_nested = F.filter(marked_entries(_col(wrapped).getItem(0)), lambda e: e["value"].rlike(r"^S\s*[{\[]"))
-    return F.when(is_one_object(text, wrapped) & needs_marks(text), looks_nested["key"])
+def inner_objects(text, obj, keys) -> list[Column]:
+    """The JSON text of the object at each of these top-level keys; NULL for a string, even if it looks like one.
+
+    ``obj`` is the map read from ``text``.  Only texts with a string that may
+    look like an object are read again.
+    """
+    t = _col(text)
+    typed = F.from_json(t, ", ".join(f"`{k}` map<string,string>" for k in keys), STRICT_JSON_OPTIONS)
+    return [F.when(~t.rlike(_LIKE_OBJECT) | typed.getField(k).isNotNull(), _col(obj).getItem(k)) for k in keys]
 
 
 def parse_object(text) -> Column:
@@ -161,12 +171,16 @@ def _unmarked_struct(parsed: Column, fields) -> Column:
     return F.when(parsed.isNotNull(), F.struct(*leaves))
 
 
-def object_fields(json_text, fields) -> Column:
+def object_fields(json_text, fields, spelled: bool = False) -> Column:
     """Struct of text leaves read from the JSON object text of a nested value.
 
     A nested value that is not an object gives NULL leaves; a leaf holding an
-    object or array gives its compact JSON text, and a number is as written.
+    object or array gives its compact JSON text.  Numbers are as written if
+    ``spelled``.
     """
     t = _col(json_text)
+    plain = F.from_json(t, text_struct(fields), STRICT_JSON_OPTIONS)
+    if not spelled:
+        return plain
     exact = _unmarked_struct(F.from_json(marked(t), _marked_struct(fields), STRICT_JSON_OPTIONS), fields)
-    return F.when(needs_marks(t), exact).otherwise(F.from_json(t, text_struct(fields), STRICT_JSON_OPTIONS))
+    return F.when(needs_marks(t), exact).otherwise(plain)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrefinery.functions.jsontext import object_from_wrapped, string_keys, wrapped_parse
+from logrefinery.functions.jsontext import object_from_wrapped, wrapped_parse
 
 # A file of the drop: appId=<app>/year=YYYY/month=MM/day=DD/<name>, name without '/'.
 DROP_PATH = r"^appId=([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/([^/]+)$"
@@ -27,22 +27,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", "log_text").distinct()
 
 
-def with_object(lines: DataFrame, text: str = "log_text", out: str = "obj", quoted: str | None = None) -> DataFrame:
+def with_object(lines: DataFrame, text: str = "log_text", out: str = "obj", spelled: bool = False) -> DataFrame:
     """Add the strict-object parse of ``text`` as ``out`` (NULL when the text is not one JSON object).
 
     The JSON parse is materialised once per row, then the validity test and
-    the object are read from it.  ``quoted`` names a further column for the keys
-    whose value is a string that looks like an object or array; see ``inner``.
+    the object are read from it.  ``spelled`` keeps numbers as written.
     """
     keep = [F.col(c) for c in lines.columns]
-    step = materialize(lines, *keep, wrapped_parse(text).alias("_wrapped"))
-    more = [string_keys(text, "_wrapped").alias(quoted)] if quoted else []
-    return materialize(step, *keep, object_from_wrapped(text, "_wrapped").alias(out), *more)
-
-
-def inner(key: str, obj: str = "obj", quoted: str = "quoted") -> Column:
-    """The JSON text of the object or array at a top-level key; NULL for a string, whatever it looks like."""
-    return F.when(~F.coalesce(F.array_contains(quoted, key), F.lit(False)), F.col(obj).getItem(key))
+    step = materialize(lines, *keep, wrapped_parse(text, spelled).alias("_wrapped"))
+    return materialize(step, *keep, object_from_wrapped(text, "_wrapped", spelled).alias(out))
 
 
 def line_validity(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrefinery import config
-from logrefinery.functions.jsontext import object_fields
+from logrefinery.functions.jsontext import inner_objects, object_fields
 from logrefinery.functions.numbers import json_double
 from logrefinery.functions.times import (
     day_from_iso,
@@ -30,7 +30,7 @@ from logrefinery.functions.times import (
     iso_wall_clock,
     text_to_timestamp,
 )
-from logrefinery.operators.lines import inner, materialize, with_object
+from logrefinery.operators.lines import materialize, with_object
 
 DEDUP_KEYS = ("tarih", "customerid", "eventid")
 STOP_VIEW_KEYS = ("customerid", "atr_viewid", "cs_sessionid", "tarih")
@@ -65,6 +65,9 @@ TOP_LEAVES = (
     ("eventdisplayname", "_eventDisplayName"),
     ("receivedat", "receivedAt"),
     ("created_text", "clientCreationDate"),
+)
+# Objects among them, carried as JSON text.
+NESTED_LEAVES = (
     ("attributes_json", "attributes"),
     ("session_json", "clientSession"),
     ("device_json", "deviceProperty"),
@@ -107,11 +110,12 @@ def with_top_fields(staged: DataFrame, tracked_only: bool = False) -> DataFrame:
     Texts that are not one JSON object get NULL leaves (and are dropped when
     ``tracked_only``).  ``tarih`` is the first ten characters of the creation date.
     """
-    parsed = with_object(staged, "log_text", "_obj", quoted="_quoted")
+    parsed = with_object(staged, "log_text", "_obj")
     obj = F.col("_obj")
     cols = _passthrough(staged) + [obj.isNotNull().alias("is_object")]
-    nested = {"attributes_json", "session_json", "device_json"}
-    cols += [(inner(key, "_obj", "_quoted") if name in nested else obj.getItem(key)).alias(name) for name, key in TOP_LEAVES]
+    cols += [obj.getItem(key).alias(name) for name, key in TOP_LEAVES]
+    inner = inner_objects("log_text", obj, [key for _, key in NESTED_LEAVES])
+    cols += [value.alias(name) for value, (name, _) in zip(inner, NESTED_LEAVES)]
     out = parsed.select(*cols)
     out = out.withColumn("tarih", day_from_iso("created_text"))
     if tracked_only:

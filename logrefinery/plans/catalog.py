@@ -9,7 +9,7 @@ file is a gzip ``*.gz`` file directly under the app's day directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrefinery import config
@@ -43,7 +43,7 @@ def app_lines(spark: SparkSession, folder: str, app: str = config.DEFAULT_APP, d
 
 def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct line of the line table that is one strict JSON object, with its parse ``obj``."""
-    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)), quoted="quoted")
+    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)), spelled=True)
     return parsed.where(F.col("obj").isNotNull())
 
 
@@ -137,26 +137,29 @@ def create_event_view(spark: SparkSession, folder: str, name: str = "screen_even
 # ---------------------------------------------------------------- line-level functions
 
 
+def _inner(key: str, field: str, spelled: bool = False) -> Column:
+    """A field of the object at a top-level key of a parsed line."""
+    (text,) = jsontext.inner_objects("log_text", "obj", [key])
+    return jsontext.object_fields(text, [field], spelled).getField(field)
+
+
 def json_path_value(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)), quoted="quoted")
-    attrs = jsontext.object_fields(L.inner("attributes"), ["viewId"])
-    sess = jsontext.object_fields(L.inner("clientSession"), ["startDateTime"])
+    parsed = L.with_object(L.distinct_lines(T.screen_log_lines(spark, folder)), spelled=True)
     return parsed.select(
         "path",
         "line_no",
-        attrs.getField("viewId").alias("view_id"),
-        sess.getField("startDateTime").alias("started"),
+        _inner("attributes", "viewId", spelled=True).alias("view_id"),
+        _inner("clientSession", "startDateTime", spelled=True).alias("started"),
         F.col("obj").getItem("customerId").alias("customer"),
     )
 
 
 def cast_json_numbers(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_lines(spark, folder)
-    attrs = jsontext.object_fields(L.inner("attributes"), ["duration"])
     return v.select(
         "path",
         "line_no",
-        numbers.json_double(attrs.getField("duration")).alias("duration"),
+        numbers.json_double(_inner("attributes", "duration")).alias("duration"),
         numbers.json_bigint(F.col("obj").getItem("receivedAt")).alias("received_ms"),
     )
 
@@ -168,22 +171,20 @@ def day_from_iso(spark: SparkSession, folder: str) -> DataFrame:
 
 def iso_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_lines(spark, folder)
-    attrs = jsontext.object_fields(L.inner("attributes"), ["enterTime"])
     return v.select(
         "path",
         "line_no",
         times.iso_wall_clock(F.col("obj").getItem("clientCreationDate")).alias("created"),
-        times.iso_wall_clock(attrs.getField("enterTime")).alias("entered"),
+        times.iso_wall_clock(_inner("attributes", "enterTime")).alias("entered"),
     )
 
 
 def epoch_millis_to_text(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_lines(spark, folder)
-    sess = jsontext.object_fields(L.inner("clientSession"), ["startDateTime"])
     return v.select(
         "path",
         "line_no",
-        times.epoch_millis_text(sess.getField("startDateTime")).alias("session_start"),
+        times.epoch_millis_text(_inner("clientSession", "startDateTime")).alias("session_start"),
         times.epoch_millis_text(F.col("obj").getItem("receivedAt")).alias("received"),
     )
 
@@ -209,7 +210,7 @@ def skip_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landing_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """The app's landed lines with their strict-object parse (invalid lines keep ``obj`` NULL)."""
-    return L.with_object(app_lines(spark, folder))
+    return L.with_object(app_lines(spark, folder), spelled=True)
 
 
 def ingest_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def land_day_overwrite(
     without a valid line leaves the folder without rows.
     """
     c = P.check_codec(codec)
-    parsed = L.with_object(lines)
+    parsed = L.with_object(lines, spelled=True)
     rows = G.landing_rows(parsed, G.all_keys(parsed) if keys is None else list(keys), clock)
     if dead_letter is not None:
         L.rejected_lines(parsed).write.mode("overwrite").option("ignoreNullFields", "false").json(dead_letter)
@@ -106,7 +106,7 @@ def ingest_mobile_day(
         skipped = [r.path for r in left_out.collect()]
         if lines.isEmpty():
             return IngestResult(None, 0, 0, skipped)
-        parsed = L.with_object(lines)
+        parsed = L.with_object(lines, spelled=True)
         seen = Observation()
         found = G.discover_keys(parsed.observe(seen, F.count("obj").alias("valid"), F.count(F.lit(1)).alias("lines")))
         n_rows, n_rejected = seen.get["valid"], seen.get["lines"] - seen.get["valid"]

@@ -64,7 +64,7 @@ def test_values_keep_their_spelling(spark):
     rng = random.Random(9)
     texts = ODD + [_compact({f"k{i}": _random_value(rng) for i in range(rng.randint(0, 4))}) for _ in range(400)]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts + INVALID)], "i int, log_text string")
-    found = {r.i: r.obj for r in L.with_object(frame).collect()}
+    found = {r.i: r.obj for r in L.with_object(frame, spelled=True).collect()}
     for i, text in enumerate(texts):
         assert found[i] == _plain(text), text
     assert [found[len(texts) + i] for i in range(len(INVALID))] == [None] * len(INVALID)
@@ -72,7 +72,7 @@ def test_values_keep_their_spelling(spark):
 
 def test_fields_of_nested_objects_keep_their_spelling(spark):
     frame = spark.createDataFrame([('{"a": 2.50, "b": {"c": 1e3, "d": "1.0"}, "e": [1.0, "x"]}',), ('{"a": "x"}',), ("[1.5]",), (None,)], "t string")
-    fields = jsontext.object_fields("t", ["a", ("b", ["c", "d"]), "e", "none"])
+    fields = jsontext.object_fields("t", ["a", ("b", ["c", "d"]), "e", "none"], spelled=True)
     rows = [r.f and r.f.asDict(True) for r in frame.select(fields.alias("f")).collect()]
     assert rows[0] == {"a": "2.50", "b": {"c": "1e3", "d": "1.0"}, "e": '[1.0,"x"]', "none": None}
     assert rows[1]["a"] == "x" and (rows[2] is None or set(rows[2].values()) == {None}) and rows[3] is None
@@ -81,9 +81,9 @@ def test_fields_of_nested_objects_keep_their_spelling(spark):
 @pytest.mark.parametrize("value, view", [({"viewId": "v"}, "v"), ('{"viewId":"v"}', None), (' {"viewId":"v"}', None), ("text", None)])
 def test_a_string_is_never_opened_as_an_object(spark, value, view):
     # A made-up tracked event.
-    event = {"customerId": "1", "_eventDisplayName": "viewStop", "attributes": value, "x": 1}
+    event = {"customerId": "1", "_eventDisplayName": "viewStop", "attributes": value, "clientSession": {"sessionId": "s"}}
     typed = R.extract_fields(R.filter_tracked(spark.createDataFrame([(json.dumps(event),)], "log_text string")))
-    assert [r.atr_viewid for r in typed.collect()] == [view]
+    assert [(r.atr_viewid, r.cs_sessionid) for r in typed.collect()] == [(view, "s")]
 
 
 def _type(value):
