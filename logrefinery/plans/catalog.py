@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logrefinery import config
 from logrefinery.functions import jsontext, numbers, times
 from logrefinery.operators import analytics as A
+from logrefinery.operators import campaigns as CP
 from logrefinery.operators import clusters as CL
 from logrefinery.operators import graph as GR
 from logrefinery.operators import landing as G
@@ -353,6 +354,14 @@ def platform_version_mix(spark: SparkSession, folder: str) -> DataFrame:
     return A.platform_version_mix(screen_events_structured(spark, folder))
 
 
+def push_confirm_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return CP.push_confirm_attribution(screen_events_structured(spark, folder))
+
+
+def weekly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return CP.weekly_customer_retention(screen_events_structured(spark, folder))
+
+
 def duplicate_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_rate_by_day(count_duplicate_logs(spark, folder))
 
