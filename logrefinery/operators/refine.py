@@ -218,11 +218,23 @@ def dedup_first_received(top: DataFrame) -> DataFrame:
 
 
 def rank_events(top: DataFrame) -> DataFrame:
-    """Every tracked row with ``rn``: its 1-based rank in the deduplication order of its group."""
-    w = Window.partitionBy(*DEDUP_KEYS).orderBy(
-        F.asc_nulls_last(epoch_millis(F.col("receivedat"))), F.asc("log_text")
-    )
-    return top.withColumn("rn", F.row_number().over(w).cast("int"))
+    """Every tracked row with ``rn``: its 1-based rank in the deduplication order of its group.
+
+    Rows are dealt in the order of group and rank, so a very large group, such
+    as a day of events without ids, lies in several pieces.  Each piece is ranked
+    on its own, from the number of rows in the group's earlier pieces on.
+    """
+    order = [F.asc_nulls_last("_received"), F.asc("log_text")]
+    dealt = top.withColumn("_received", epoch_millis(F.col("receivedat"))).repartitionByRange(*DEDUP_KEYS, *order)
+    pieces = dealt.withColumn("_piece", F.spark_partition_id()).checkpoint()  # read twice, so its pieces must not change
+    sizes = pieces.groupBy(*DEDUP_KEYS, "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*DEDUP_KEYS).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where("_before > 0")
+    starts = starts.select(*[F.col(k).alias(f"_{k}") for k in (*DEDUP_KEYS, "_piece")], "_before")
+    within = F.row_number().over(Window.partitionBy(*DEDUP_KEYS, "_piece").orderBy(*order))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*DEDUP_KEYS, "_piece")]
+    ranked = pieces.withColumn("_within", within).join(starts, same, "left")
+    return ranked.select(*top.columns, (F.col("_within") + F.coalesce("_before", F.lit(0))).cast("int").alias("rn"))
 
 
 # ---------------------------------------------------------------- reconcile

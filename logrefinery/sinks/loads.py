@@ -42,8 +42,8 @@ def create_landing(spark: SparkSession, table: str, rows: DataFrame, location: s
     TB.create_table_if_absent(spark, table, ddl, location, ", ".join(KEYS), options={"compression": codec})
 
 
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def replace_partitions(
@@ -62,9 +62,11 @@ def replace_partitions(
     TB.add_missing_columns(spark, table, rows)
     spark.catalog.refreshTable(table)
     keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    columns = [f.name for f in spark.table(table).schema if f.name not in fixed]
     known = set(rows.columns)
-    aligned = rows.select(*[(F.col(f"`{c}`") if c in known else F.lit(None)).cast("string").alias(c) for c in columns])
+    aligned = rows.select(*[
+        (F.col(f"`{f.name}`") if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in spark.table(table).schema.fields if f.name not in fixed
+    ])
     spec = ", ".join(f"`{k}` = {_literal(fixed[k])}" if k in fixed else f"`{k}`" for k in keys)
     setting = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(setting, "static")

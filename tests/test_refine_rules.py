@@ -141,3 +141,23 @@ def test_structured_row_of_each_event_type(spark):
     view, stop, click = rows["view", "viewStop"], rows["stop", "clientSessionStop"], rows["click", "buttonClick"]
     assert (view.duration, stop.duration, click.duration) == (12.5, 3600.0, 0.0)
     assert view.tarih == stop.tarih == "2024-01-01"
+
+
+def test_ranks_of_a_very_large_group_run_over_several_tasks(spark):
+    # Made-up events without an id: 30,000 of one customer's day beside small groups.
+    rows = spark.range(30_500).selectExpr(
+        "'2025-05-06' AS tarih", "if(id < 30000, 'busy', string(id % 50)) AS customerid", "if(id < 30000, NULL, 'e') AS eventid",
+        "if(id % 5 = 0, NULL, string(1000 + id * 7 % 900)) AS receivedat", "sha2(string(id), 256) AS log_text",
+    )
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # so few rows would otherwise share a task
+    try:
+        ranked = R.rank_events(rows).toPandas()
+        pieces = rows.repartitionByRange("customerid", "log_text").rdd.getNumPartitions()
+    finally:
+        spark.conf.set(key, before)
+    assert pieces > 3
+    ranked["late"] = ranked.receivedat.isna()
+    ordered = ranked.fillna({"receivedat": ""}).sort_values(["customerid", "late", "receivedat", "log_text"])
+    assert (ordered.rn == ordered.groupby("customerid").cumcount() + 1).all() and len(ordered) == 30_500
