@@ -31,7 +31,8 @@ class SortedComponents:
         Each list is read from the end where the anchor's sign makes products
         large, and every row met gets its whole score.  No unread row can score
         more than the sum over the last places read.  Reading stops once that
-        sum is below the ``k``-th score of every window, or below its lower end.
+        sum is below the ``k``-th score of every window, or below its lower end,
+        or once every row has been met.
         """
         n, column = len(self.codes), np.arange(len(anchor))
         met, scores = np.zeros(n, bool), np.zeros(n, np.int64)
@@ -52,7 +53,7 @@ class SortedComponents:
                 np.partition(scores[found], len(found) - k)[len(found) - k] if len(found) >= k else low
                 for found, (low, _) in zip(inside, windows)
             ]
-            if read == n or all(most < score for score in least):
+            if met.all() or all(most < score for score in least):
                 break
         out = []
         for found, score in zip(inside, least):
