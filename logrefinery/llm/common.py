@@ -33,11 +33,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_texts(df: DataFrame, added: str, start: Callable[[], Callable[[list], dict]], text: str = "text") -> DataFrame:
+def map_texts(
+    df: DataFrame, added: str, start: Callable[[], Callable[[list], dict]], text: str = "text", as_list: bool = True
+) -> DataFrame:
     """Replace the column ``text`` by columns computed from each whole text.
 
     ``start`` runs once per task and returns a function from a list of texts
     (null stays ``None``) to one list or array per column of the DDL ``added``.
+    With ``as_list=False`` it is given the texts of a whole batch as an Arrow array.
     All other columns of ``df`` pass through unchanged.
     """
     kept = [f for f in df.schema.fields if f.name != text]
@@ -48,9 +51,11 @@ def map_texts(df: DataFrame, added: str, start: Callable[[], Callable[[list], di
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                made = compute(part.column(text).to_pylist())
+            step = ROWS_AT_ONCE if as_list else max(1, batch.num_rows)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                texts = part.column(text)
+                made = compute(texts.to_pylist() if as_list else texts)
                 columns = [part.column(f.name) for f in kept]
                 for f in new.fields:
                     values = made[f.name]

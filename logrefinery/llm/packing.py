@@ -8,64 +8,88 @@ size.  Pieces then take their places by rank within their length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logrefinery.llm.chunks import ChunkMemory, parts, text_bytes
 from logrefinery.llm.common import map_texts, stored
 
-# White space and the run that follows it.  No token of a byte-level BPE with
-# the usual split pattern spans the start of such a chunk, so chunks can be
-# encoded one by one.  U+001C to U+001F count as ordinary characters there.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_LEADS, _ENDS = re.compile(r"[^\S\x1c-\x1f]"), re.compile(r"[\S\x1c-\x1f]\Z")
-_CACHE = 1_000_000
+# Bytes at which a chunk may start.  No token of a byte-level BPE with the usual
+# split pattern spans a change from anything to white space, or from an ASCII
+# letter or digit to an ASCII mark, so chunks can be encoded one by one.
+_BYTES = np.arange(256)
+_SPACE = np.isin(_BYTES, list(b"\t\n\v\f\r "))
+_WORDLY = np.isin(_BYTES, list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+_MARK = (_BYTES > 32) & (_BYTES < 127) & ~_WORDLY
+# First two of three UTF-8 bytes of all white space beyond U+00FF, and of some other characters.
+_WIDE_SPACE = [0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380]
+# Chunks that a worker remembers.
+_CACHE = 1_200_000
+
+
+def chunk_starts(data: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 text, whether a chunk may start there whatever stands around it."""
+    starts = np.zeros(len(data), bool)
+    before, here = data[:-1], data[1:]
+    starts[1:] = (_SPACE[here] & ~_SPACE[before]) | (_MARK[here] & _WORDLY[before])
+    # White space outside ASCII belongs to the white space after it.
+    unsure = np.flatnonzero(starts[1:] & (before >= 0x80)) + 1
+    back = [data[np.maximum(unsure - k, 0)].astype(int) for k in (3, 2)]
+    starts[unsure[(back[1] == 0xC2) | np.isin(back[0] << 8 | back[1], _WIDE_SPACE)]] = False
+    return starts
 
 
 class ChunkEncoder:
-    """Token ids of whole texts, as little-endian 32-bit integers, with a memory of known chunks."""
+    """Token ids of whole texts, with a memory of known chunks."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks that start with white space and end without: joined, they stay apart, and one call does."""
-        if not chunks:
-            return
-        encoding = self._tokenizer.encode("".join(chunks), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        ends = np.cumsum([len(c) for c in chunks])
-        cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], ends)).tolist()
-        self._known.update(zip(chunks, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
-
-    def __call__(self, text: str) -> bytes:
-        if any(s in text for s in self._special):
-            return self._encode([text])[0]
-        chunks, known = _CHUNK.findall(text), self._known
-        if new := [c for c in set(chunks) if c not in known]:
-            if len(known) > _CACHE:
-                known.clear()
-                new = list(set(chunks))
-            alone = [c for c in new if not (_LEADS.match(c) and _ENDS.search(c))]
-            known.update(zip(alone, self._encode(alone)))
-            self._learn([c for c in new if c not in known])
-        return b"".join([known[c] for c in chunks])
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # A token of a byte-level vocabulary has one character for each byte that it stands for.
+        self._n_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, i in self._tokenizer.get_vocab().items():
+            self._n_bytes[i] = len(token)
+        self._memory = ChunkMemory(self._learn, _CACHE)
+
+    def _learn(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # Chunks that start with white space and end without stay apart one after another, so one call does for them.
+        joins = [c[0] in b"\t\n\v\f\r " and 32 < c[-1] < 127 and not self._has_special(c) for c in chunks]
+        joined = [c for c, together in zip(chunks, joins) if together]
+        alone = [c.decode() for c, together in zip(chunks, joins) if not together]
+        first, *others = [e.ids for e in self._tokenizer.encode_batch_fast([b"".join(joined).decode(), *alone], add_special_tokens=False)]
+        read = np.cumsum(self._n_bytes[first])
+        cuts = (np.searchsorted(read, np.cumsum([len(c) for c in joined])) + 1).tolist()
+        each = {True: iter([first[a:b] for a, b in zip([0, *cuts], cuts)]), False: iter(others)}
+        found = [next(each[together]) for together in joins]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found])
+
+    def _has_special(self, chunk: bytes) -> bool:
+        return any(s in chunk for s in self._special)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` one after another, and where those of each text end; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        special = np.zeros(len(texts), bool)
+        for token in self._special:
+            special |= pc.match_substring(texts, token.decode()).to_numpy(zero_copy_only=False)
+        data, bounds = text_bytes(texts)
+        starts = chunk_starts(np.frombuffer(data, np.uint8))
+        for row in np.flatnonzero(special):  # special tokens may hold any character, so such a text is one chunk
+            starts[bounds[row] : bounds[row + 1]] = False
+        return self._memory.encode(data, starts, bounds)
 
 
 @lru_cache(maxsize=2)
@@ -86,22 +110,26 @@ def token_pieces(
     def start():
         encode = chunk_encoder(tokenizer_file)
 
-        def compute(texts: list) -> dict:
+        def compute(texts: pa.Array) -> dict:
             out = []
-            for t in texts:
-                ids = encode(t or "") + end
-                n = len(ids) // 4
-                cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                out.append(
-                    [{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a : 4 * b])}
-                     for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                )
+            for some in parts(texts):
+                ids, ends = encode(some)
+                ids = memoryview(ids.astype("<u4", copy=False)).cast("B")
+                for low, high in zip([0, *ends.tolist()], ends.tolist()):
+                    n = high - low + 1
+                    cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
+                    sums = [zlib.crc32(ids[4 * (low + a) : 4 * min(low + b, high)]) for a, b in zip(cuts, cuts[1:])]
+                    sums[-1] = zlib.crc32(end, sums[-1])
+                    out.append(
+                        [{"piece": i, "start": a, "length": b - a, "ids_crc32": crc}
+                         for i, (a, b, crc) in enumerate(zip(cuts, cuts[1:], sums))]
+                    )
             return {"pieces": out}
 
         return compute
 
     pieces = "pieces array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
-    return map_texts(docs.select(key, text), pieces, start, text).select(key, F.inline("pieces"))
+    return map_texts(docs.select(key, text), pieces, start, text, as_list=False).select(key, F.inline("pieces"))
 
 
 def _best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from logrefinery.llm.chunks import ChunkMemory, parts, text_bytes
 from logrefinery.llm.common import map_texts
 
 _SPACE = "▁"
-# No piece of the vocabulary has a space mark after another character, so every
-# surviving path has a boundary before each run of marks.
-_WORD = re.compile(" *[^ ]+| +")
-# Words and pairs of pieces that a worker remembers; they hold its memory to about 200 MB.
-_WORDS, _CACHED_LENGTH, _PAIRS = 600_000, 48, 400_000
+# Chunks and pairs of pieces that a worker remembers.
+_CHUNKS, _PAIRS = 1_000_000, 600_000
 
 
 class PieceModel:
@@ -43,9 +42,24 @@ class PieceModel:
         # One string object per piece, so that remembered pairs share them.
         self._known = {piece: piece for piece in self.ids}
         self._joins: dict[tuple[str, str], bool] = {}
-        # The words met last, and those met before them; a word in use moves to the former.
-        self._words: dict[str, bytes] = {}
-        self._older_words: dict[str, bytes] = {}
+        self._piece_bytes = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self._piece_ends = np.concatenate(([0], np.cumsum([len(b) for b in self.bytes])))
+        self._apart = self._never_joined()
+        self._memory = ChunkMemory(self._learn, _CHUNKS)
+
+    def _never_joined(self) -> np.ndarray:
+        """For every two bytes in a row, whether no piece can reach over the place between them.
+
+        That is so between ASCII characters that stand side by side in no piece.
+        """
+        apart = np.zeros((256, 256), bool)
+        apart[:128, :128] = True
+        apart[128:, 32] = True
+        for piece in self.ids:
+            codes = [min(ord(c), 128) for c in piece.replace(_SPACE, " ")]
+            for left, right in zip(codes, codes[1:]):
+                apart[left if left < 128 else slice(128, None), right if right < 128 else slice(128, None)] = False
+        return apart.ravel()
 
     def _merged(self, text: str) -> list[str]:
         """A short text after all merges: always the best-scoring pair, leftmost first."""
@@ -66,6 +80,19 @@ class PieceModel:
             known = self._joins[pair] = self._merged(left + right) == ([left, right] if left else [right])
         return known
 
+    def _ending(self, text: str, last: list[str], end: int) -> str:
+        """The one piece that can end at ``end``, given those that can end at each place before it."""
+        known, joins = self._known, self._joins
+        for size in range(1, min(self.longest, end) + 1):
+            piece = known.get(text[end - size : end]) or (text[end - 1] if size == 1 else None)
+            if piece:
+                left = last[end - size]
+                if (follows := joins.get((left, piece))) is None:
+                    follows = self._follows(left, piece)
+                if follows:
+                    return piece
+        raise ValueError(f"no piece ends at {end} of {text!r}")
+
     def pieces(self, chars: Iterable[str]) -> Iterator[str]:
         """Pieces of a stream of characters, each given out as soon as it is certain.
 
@@ -75,15 +102,11 @@ class PieceModel:
         that many last positions.  Once the paths back from all of these meet
         at one boundary, everything before it is given out and forgotten.
         """
-        text, last, due, known = "", [""], 4 * self.longest, self._known
+        text, last, due = "", [""], 4 * self.longest
         for char in chars:
             text += char
             end = len(text)
-            for size in range(1, min(self.longest, end) + 1):
-                piece = known.get(text[end - size :]) or (char if size == 1 else None)
-                if piece and self._follows(last[end - size], piece):
-                    last.append(piece)
-                    break
+            last.append(self._ending(text, last, end))
             if end >= due:
                 heads = set(range(end - self.longest + 1, end + 1))
                 while len(heads) > 1:
@@ -105,34 +128,62 @@ class PieceModel:
             end -= len(last[end])
         return out[::-1]
 
-    def _word(self, word: str) -> bytes:
-        ids = []
-        for piece in self.pieces(word):
-            i = self.ids.get(piece)
-            ids += [i] if i is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
-        return np.array(ids, np.int32).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text; equal to those of the model's own library."""
-        if not text:
-            return np.empty(0, np.int32)
-        known, out = self._words, []
-        for word in _WORD.findall(" " + text.replace(_SPACE, " ")):
-            if (ids := known.get(word)) is None:
-                if (ids := self._older_words.get(word)) is None:
-                    ids = self._word(word.replace(" ", _SPACE))
-                if len(word) <= _CACHED_LENGTH:
-                    if len(known) >= _WORDS // 2:
-                        self._older_words, self._words = known, {}
-                        known = self._words
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of ids, without the space that encoding puts first."""
-        table = self.bytes
-        return b"".join([table[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    def _learn(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of chunks, read in alphabetical order: what two in a row have in common at their start is read once."""
+        texts = [c.decode().replace(" ", _SPACE) for c in chunks]
+        found: list[list[int]] = [[]] * len(texts)
+        before, last = "", [""]
+        for i in sorted(range(len(texts)), key=texts.__getitem__):
+            text = texts[i]
+            if len(text) > 4 * self.longest:
+                pieces = self.pieces(text)
+            else:
+                same = 0
+                for a, b in zip(before, text):
+                    if a != b:
+                        break
+                    same += 1
+                del last[same + 1 :]
+                for end in range(same + 1, len(text) + 1):
+                    last.append(self._ending(text, last, end))
+                before, pieces = text, self._path(last, len(text))
+            ids: list[int] = []
+            for piece in pieces:
+                known = self.ids.get(piece)
+                ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
+            found[i] = ids
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` one after another, and where those of each text end; null counts as empty.
+
+        They equal those of the model's own library.
+        """
+        texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), _SPACE, " ")
+        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
+        data, bounds = text_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        values = np.frombuffer(data, np.uint8)
+        starts = np.zeros(len(values), bool)
+        starts[1:] = self._apart[values[:-1].astype(np.uint16) << 8 | values[1:]]
+        return self._memory.encode(data, starts, bounds)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids, without the space that encoding puts first; a null list gives an empty text."""
+        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        sizes = self._piece_ends[flat + 1] - self._piece_ends[flat]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        data = self._piece_bytes[np.repeat(self._piece_ends[flat] - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
+        first = bounds[:-1][np.diff(bounds) > 0]
+        spaces = np.zeros(len(data) + 1, np.int64)
+        spaces[first + 1] = data[first] == 32
+        data, bounds = np.delete(data, np.flatnonzero(spaces) - 1), bounds - np.cumsum(spaces)[bounds]
+        made = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        try:
+            return made.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # ids that encoding does not give may hold parts of characters
+            return pa.array([t.decode("utf-8", "replace") for t in made.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -147,14 +198,15 @@ def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
     def start():
         model = piece_model(model_file)
 
-        def compute(texts: list) -> dict:
-            ids = [model.encode(t or "") for t in texts]
-            offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-            return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))}
+        def compute(texts: pa.Array) -> dict:
+            made = [model.encode(some) for some in parts(texts)]
+            counts = np.concatenate([np.diff(ends, prepend=0) for _, ends in made])
+            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([ids for ids, _ in made])))}
 
         return compute
 
-    return map_texts(docs.select(key, text), "ids array<int>", start, text)
+    return map_texts(docs.select(key, text), "ids array<int>", start, text, as_list=False)
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -162,6 +214,6 @@ def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids", text: str
 
     def start():
         model = piece_model(model_file)
-        return lambda lists: {text: [model.decode(i or []) for i in lists]}
+        return lambda lists: {text: pa.concat_arrays([model.decode(some) for some in parts(lists)])}
 
-    return map_texts(encoded, f"`{text}` string", start, ids)
+    return map_texts(encoded, f"`{text}` string", start, ids, as_list=False)
