@@ -23,7 +23,9 @@ from logrefinery.operators import lines as L
 from logrefinery.operators import messages as M
 from logrefinery.operators import refine as R
 from logrefinery.operators import schema_drift as SD
+from logrefinery.operators import sessions as SE
 from logrefinery.operators import sketches as S
+from logrefinery.operators import tracing as TR
 from logrefinery.sources import tables as T
 
 CLOCK = config.FIXED_CLOCK
@@ -362,6 +364,20 @@ def weekly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return CP.weekly_customer_retention(screen_events_structured(spark, folder))
 
 
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return SE.session_funnel(screen_events_structured(spark, folder))
+
+
+def peak_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return SE.peak_open_sessions(winners(spark, folder))
+
+
+def trace_line_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every line of the main app's gzip files."""
+    files = L.select_day_files(T.drop_files(spark, folder).where(F.col("codec") == "gzip"), config.DEFAULT_APP)
+    return TR.trace_line_losses(app_lines(spark, folder), files)
+
+
 def duplicate_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_rate_by_day(count_duplicate_logs(spark, folder))
 
