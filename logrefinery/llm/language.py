@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -77,40 +78,88 @@ def _separator(x: np.ndarray, sign: np.ndarray, penalty: float = 1e-3, rounds: i
     return w
 
 
-def _separate(x: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
+def _separate(x: np.ndarray, labels: np.ndarray) -> Separators:
     """One separator per label against all others; of two labels, one separator serves both."""
     names = sorted(set(labels.tolist()))
-    if len(names) == 1:
-        return names, np.zeros((x.shape[1], 1), np.float32)
+    if len(names) < 3:
+        return _separate_pairs(x, labels)
     # One label at a time: products with a single vector do not copy the matrix.
-    found = [_separator(x, np.where(labels == name, 1, -1).astype(np.float32)) for name in names[: 1 if len(names) == 2 else None]]
-    return names, np.stack(found if len(names) > 2 else [found[0], -found[0]], axis=1)
+    found = [_separator(x, np.where(labels == name, 1, -1).astype(np.float32)) for name in names]
+    return Separators(names, np.stack(found, axis=1))
+
+
+def _separate_pairs(x: np.ndarray, labels: np.ndarray) -> Separators:
+    """One separator for every two labels, trained on the rows of these two only."""
+    names = sorted(set(labels.tolist()))
+    pairs, found = list(combinations(range(len(names)), 2)), []
+    for one, other in pairs:
+        rows = np.isin(labels, [names[one], names[other]])
+        found.append(_separator(x[rows], np.where(labels[rows] == names[one], 1, -1).astype(np.float32)))
+    return Separators(names, np.stack(found, axis=1) if found else np.zeros((x.shape[1], 0), np.float32), pairs)
+
+
+@dataclass
+class Separators:
+    """Names and the weights that tell them apart: a column for each name, or for each of ``pairs``."""
+
+    names: list[str]
+    weights: np.ndarray
+    pairs: list[tuple[int, int]] | None = None
+
+    def best(self, x: np.ndarray) -> tuple[str, float]:
+        """The best name and how sure it is, from 0 to 1."""
+        if len(self.names) == 1:
+            return self.names[0], 1.0
+        scores = 4 * (x @ self.weights).astype(float)
+        if self.pairs is None:
+            odds = np.exp(scores - scores.max())
+            return self.names[int(scores.argmax())], float(1 / odds.sum())
+        votes, sure = np.zeros(len(self.names)), np.zeros(len(self.names))
+        for (one, other), share in zip(self.pairs, 0.5 * (1 + np.tanh(scores))):
+            votes[one if share >= 0.5 else other] += 1
+            sure[one] += share
+            sure[other] += 1 - share
+        # The most votes win; equal votes are decided by how clear they were.
+        top = max(range(len(self.names)), key=lambda i: (votes[i], sure[i]))
+        return self.names[top], float(sure[top] / (len(self.names) - 1))
 
 
 @dataclass
 class LanguageModel:
     """Separators between families, and for each family between its languages."""
 
-    families: tuple[list[str], np.ndarray]
-    languages: dict[str, tuple[list[str], np.ndarray]]
+    families: Separators
+    languages: dict[str, Separators]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a confidence from 0 to 1; ``und`` and 0 for a text without a letter."""
         x = letter_counts(text)
-        if x is None or not self.families[0]:
+        if x is None or not self.families.names:
             return UNDETERMINED, 0.0
-        name, sure = self._best(x, self.families)
-        lang, also = self._best(x, self.languages[name])
+        name, sure = self.families.best(x)
+        lang, also = self.languages[name].best(x)
         return lang, sure * also
 
-    @staticmethod
-    def _best(x: np.ndarray, separators: tuple[list[str], np.ndarray]) -> tuple[str, float]:
-        names, w = separators
-        if len(names) == 1:
-            return names[0], 1.0
-        scores = 4 * (x @ w).astype(float)
-        odds = np.exp(scores - scores.max())
-        return names[int(scores.argmax())], float(1 / odds.sum())
+
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """``lang, text`` of at most ``size`` random rows of ``id, lang, text``, spread evenly over the languages.
+
+    Of rows with the same id and language, one is used.  Estimated numbers of
+    ids give a limit for the hash of an id, so only a few more than ``size``
+    are shuffled and ranked.
+    """
+    ids = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("id")).collect()}
+    share, left = {}, size
+    for place, name in enumerate(sorted(ids, key=ids.get)):  # what rare languages leave over goes to the others
+        share[name] = min(ids[name], -(-left // (len(ids) - place)))
+        left -= share[name]
+    limits = [(name, share[name], (1.3 * share[name] + 50) / max(1, ids[name])) for name in ids]
+    limit = labelled.sparkSession.createDataFrame(limits, "_lang string, _share long, _part double")
+    draw = F.xxhash64("id", F.lit(1))
+    near = labelled.join(limit, F.col("lang") == F.col("_lang")).where(F.pmod(draw, F.lit(1 << 32)) < F.col("_part") * (1 << 32))
+    one = near.groupBy("_lang", "_share", draw.alias("_draw")).agg(F.min("text").alias("text"))
+    turn = F.row_number().over(Window.partitionBy("_lang").orderBy("_draw"))
+    return one.withColumn("_turn", turn).where("_turn <= _share").select(F.col("_lang").alias("lang"), "text")
 
 
 def train_language_model(
@@ -121,14 +170,8 @@ def train_language_model(
     Each sampled text counts twice: whole, and as a short piece from its middle,
     so that short documents are recognised too.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    turn = F.row_number().over(Window.partitionBy("_lang").orderBy("draw"))
-    drawn = labelled.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.xxhash64(key, F.lit(1)).alias("draw"))
-    # Ids only; a language with very many documents is cut to the limit before the shuffle.
-    drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= max_documents)
-    chosen = drawn.orderBy("turn", "draw").limit(max_documents).select("_key", "_lang")
-    rows = labelled.join(F.broadcast(chosen), (F.col(key) == F.col("_key")) & (F.col(lang) == F.col("_lang")), "left_semi")
-
+    named = docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    labelled = named.where("lang IS NOT NULL AND text IS NOT NULL")
     def start():
         def compute(texts: list) -> dict:
             whole = [letter_counts(t) for t in texts]
@@ -138,14 +181,14 @@ def train_language_model(
 
         return compute
 
-    sample = map_texts(rows.select(F.col(lang).alias("lang"), text), "whole binary, piece binary", start, text).collect()
+    sample = map_texts(_sample(labelled, max_documents), "whole binary, piece binary", start).collect()
     pairs = sorted((r.lang, bytes(v)) for r in sample for v in (r.whole, r.piece) if v)
     if not pairs:
-        return LanguageModel(([], np.zeros((_SIZE, 0))), {})
+        return LanguageModel(Separators([], np.zeros((_SIZE, 0))), {})
     x = np.stack([np.frombuffer(v, np.float16) for _, v in pairs]).astype(np.float32)
     langs = np.array([name for name, _ in pairs])
     groups = np.array([family(name) for name in langs.tolist()])
-    within = {g: _separate(x[groups == g], langs[groups == g]) for g in sorted(set(groups.tolist()))}
+    within = {g: _separate_pairs(x[groups == g], langs[groups == g]) for g in sorted(set(groups.tolist()))}
     return LanguageModel(_separate(x, groups), within)
 
 
