@@ -153,13 +153,15 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     for place, name in enumerate(sorted(ids, key=ids.get)):  # what rare languages leave over goes to the others
         share[name] = min(ids[name], -(-left // (len(ids) - place)))
         left -= share[name]
-    limits = [(name, share[name], (1.3 * share[name] + 50) / max(1, ids[name])) for name in ids]
-    limit = labelled.sparkSession.createDataFrame(limits, "_lang string, _share long, _part double")
+    if not ids:
+        return labelled.select("lang", "text").limit(0)
+    by_lang = lambda values: F.create_map(*[F.lit(v) for pair in values.items() for v in pair])[F.col("lang")]
+    part = by_lang({name: (1.3 * share[name] + 50) / max(1, n) for name, n in ids.items()})
     draw = F.xxhash64("id", F.lit(1))
-    near = labelled.join(limit, F.col("lang") == F.col("_lang")).where(F.pmod(draw, F.lit(1 << 32)) < F.col("_part") * (1 << 32))
-    one = near.groupBy("_lang", "_share", draw.alias("_draw")).agg(F.min("text").alias("text"))
-    turn = F.row_number().over(Window.partitionBy("_lang").orderBy("_draw"))
-    return one.withColumn("_turn", turn).where("_turn <= _share").select(F.col("_lang").alias("lang"), "text")
+    near = labelled.where(F.pmod(draw, F.lit(1 << 32)) < part * (1 << 32))
+    one = near.groupBy("lang", draw.alias("_draw")).agg(F.min("text").alias("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("_draw"))
+    return one.withColumn("_turn", turn).where(F.col("_turn") <= by_lang(share)).select("lang", "text")
 
 
 def train_language_model(
