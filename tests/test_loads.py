@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import json
+import os
 
 import pytest
 
@@ -144,3 +145,13 @@ def test_landing_columns_come_from_the_data(spark, drop, table):
     jobs.ingest_mobile_day(spark, drop, DAYS[0], landing_table=table)
     assert "note" in spark.table(table).columns
     assert set(spark.table(table).columns) < {*MOBILE_KEYS, "note", "timestamp", "timestamp_str", "at_timestamp_str", "parsed_message", *loads.KEYS}
+
+
+def test_flat_staging_has_no_minute_folders(spark, drop, tmp_path, table):
+    staged = fresh_dir(spark, "t-flat")
+    assert jobs.ingest_mobile_day(spark, drop, DAYS, landing_path=staged, flat=True).rows == 6
+    assert [f for f in os.listdir(staged.removeprefix("file:")) if "=" in f] == []
+    assert jobs.copy_into_table(spark, table, staged, str(tmp_path / "log"))
+    landed = spark.table(table).select("eventId", "date", "hour", "minute").collect()
+    assert sorted(tuple(r) for r in landed if r.eventId in "bd") == [("b", "2025-05-05", "23", "59"), ("d", "2025-05-05", "23", "59")]
+    assert len(landed) == 6
