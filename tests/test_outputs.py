@@ -124,6 +124,28 @@ def test_scan_parquet_table_unions_batches(spark, sf001):
     assert got.count() == catalog.ingest_rows(spark, sf001).count()
 
 
+def test_scan_parquet_table_reads_the_lines_once(spark, sf001, monkeypatch):
+    lines = catalog.app_lines(spark, sf001).where("line_no <= 2")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(catalog, "app_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
+    outputs.scan_parquet_table(spark, sf001)
+    assert read.value == lines.count()
+
+
+def test_row_digests_tell_tables_apart(spark):
+    table = lambda *rows: jobs._row_digests(spark.createDataFrame(rows, "a string, b double"))
+    one = table(("x", 1.0), ("x", 1.0), (None, 2.0))
+    assert jobs._same_rows(one, table((None, 2.0), ("x", 1.0), ("x", 1.0)))
+    for other in (table(("x", 1.0), (None, 2.0)), table(("x", 1.0), ("x", 1.0), ("", 2.0)), table(("x", 1.0), ("x", 1.0), (None, 2.0), (None, 2.0))):
+        assert not jobs._same_rows(one, other) and not jobs._same_rows(other, one)
+
+
 def _files_by_minute(path):
     return {os.path.basename(p): sum(f.endswith(".parquet") for f in files) for p, _, files in os.walk(_local(path)) if "minute=" in p}
 
