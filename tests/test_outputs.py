@@ -187,3 +187,11 @@ def test_empty_and_missing_days_stay_apart(spark):
     P.write_day_partitioned(rows, out)
     got = {r.log_text: r.tarih for r in P.read_day_partitioned(spark, out).collect()}
     assert got == {"a": "", "b": None, "c": "2025-05-05"}
+
+
+def test_minutes_of_an_hour_are_written_by_one_task(spark, tmp_path):
+    minute = F.lpad((F.col("id") % 60).cast("string"), 2, "0").alias("minute")
+    rows = spark.range(600).select("id", F.lit("2025-05-06").alias("date"), F.lit("10").alias("hour"), minute)
+    P.write_minute_partitioned(rows, str(tmp_path / "out"))
+    names = [p.name for p in (tmp_path / "out").rglob("*.parquet")]
+    assert len(names) == 60 and len({n[: len("part-00000")] for n in names}) == 1
