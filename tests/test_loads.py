@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from logrefinery.operators.landing import MOBILE_KEYS
 from logrefinery.plans import jobs
@@ -155,3 +156,22 @@ def test_flat_staging_has_no_minute_folders(spark, drop, tmp_path, table):
     landed = spark.table(table).select("eventId", "date", "hour", "minute").collect()
     assert sorted(tuple(r) for r in landed if r.eventId in "bd") == [("b", "2025-05-05", "23", "59"), ("d", "2025-05-05", "23", "59")]
     assert len(landed) == 6
+
+
+def test_failed_write_makes_its_rows_once_for_all_dates(spark, table):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        made.add(1)
+        return text
+
+    source = spark.createDataFrame([(str(i), f"2025-05-{i + 1:02d}") for i in range(10)], "id string, day string")
+    rows = source.select(
+        "id", F.lit("x").alias(loads.LOAD), F.udf(count, "string").asNondeterministic()("day").alias("date"),
+        F.lit("10").alias("hour"), F.lit("00").alias("minute"),
+    )
+    loads.create_landing(spark, table, rows, fresh_dir(spark, "landing"))
+    with pytest.raises(loads.FailedWrites):
+        loads.land_loads(spark, table, rows, ["x"], write=_refusing("2025-05-03"))
+    assert spark.table(table).count() == 9
+    assert made.value <= 20  # one pass for the write that failed, one for the copy
