@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -63,3 +64,13 @@ def test_memory_may_forget(texts):
     model = PieceModel(file)
     model._memory._limit = 50
     assert list(_ids(model.encode, texts)) == list(_ids(PieceModel(file).encode, texts))
+
+
+def test_memory_of_chunks_stays_within_its_limit():
+    memory = chunks.ChunkMemory(lambda new: (np.array([int(c) for c in new]), np.ones(len(new), int)), limit=10)
+    for first in (10, 18, 10):
+        texts = [str(n) for n in range(first, first + 8)]
+        data, bounds = chunks.text_bytes(pa.array(texts))
+        ids, _ = memory.encode(data, np.zeros(len(data), bool), bounds)
+        assert ids.tolist() == list(range(first, first + 8))
+        assert len(memory._known) <= 10
