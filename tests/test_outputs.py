@@ -1,6 +1,7 @@
 """Sinks and tables: round trips, layouts, codecs, idempotent reruns and refine invariants."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,3 +196,26 @@ def test_minutes_of_an_hour_are_written_by_one_task(spark, tmp_path):
     P.write_minute_partitioned(rows, str(tmp_path / "out"))
     names = [p.name for p in (tmp_path / "out").rglob("*.parquet")]
     assert len(names) == 60 and len({n[: len("part-00000")] for n in names}) == 1
+
+
+def _jobs(spark, group, run):
+    """What ``run`` returns, and the number of Spark jobs that it took."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        return run(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_many_minute_folders_are_listed_together(spark, tmp_path):
+    one, out = tmp_path / "one", tmp_path / "minutes"
+    spark.range(1).coalesce(1).write.parquet(str(one))
+    file = next(one.glob("*.parquet"))
+    minutes = [(f"2025-05-{6 + h // 24:02d}", f"{h % 24:02d}", f"{m:02d}") for h in range(40) for m in range(35)]
+    for date, hour, minute in minutes:
+        folder = out / f"date={date}/hour={hour}/minute={minute}"
+        folder.mkdir(parents=True)
+        shutil.copy(file, folder)
+    back, n_jobs = _jobs(spark, "read-minutes", lambda: P.read_partitioned_text(spark, str(out)))
+    assert n_jobs <= 3  # not one for each of the 40 hours
+    assert sorted(map(tuple, back.collect())) == [(0, *keys) for keys in minutes]
