@@ -3,22 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logrefinery.functions.jsontext import object_fields
 from logrefinery.operators import messages as M
 
-# How far the watermark stays behind the newest record, so that records of the same moment are never late.
-_DELAY = _dt.timedelta(seconds=10)
-
-_ALERT = "terminal string, last_seen bigint, last_level string"
-_LAST = "seen bigint, kafka_partition int, kafka_offset bigint, level string"
-
 
 def terminal_silence_alerts(records: DataFrame, silence: _dt.timedelta = _dt.timedelta(hours=24)) -> DataFrame:
     """``terminal, last_seen, last_level`` for each terminal that sent nothing for more than ``silence``.
@@ -30,10 +21,9 @@ def terminal_silence_alerts(records: DataFrame, silence: _dt.timedelta = _dt.tim
     ``last_level`` is the log level of the last record, of several at the same
     moment the one with the greatest partition and offset.
 
-    The state holds one record per terminal until its alert.  Records should
-    arrive in the order of their broker time, to within ten seconds.
+    A terminal's records without such a gap are one session, which ends with the
+    silence.  The state holds the last record of each session until its alert.
     """
-    limit, delay = (int(t / _dt.timedelta(microseconds=1)) for t in (silence, _DELAY))
     env = M.with_envelope(records)
     level = object_fields(F.col("obj").getItem("log"), ["level"]).getField("level")
     signs = env.select(
@@ -43,29 +33,14 @@ def terminal_silence_alerts(records: DataFrame, silence: _dt.timedelta = _dt.tim
         "kafka_partition", "kafka_offset", F.when(F.col("accepted"), level).alias("level"),
         F.col("broker_ts").cast("timestamp").alias("at"),
     )
-    signs = signs.withWatermark("at", f"{int(_DELAY.total_seconds())} seconds").withColumn("seen", F.unix_micros("at"))
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        terminal, alerts = key[0], []
-        if terminal is None:
-            return
-        last = state.get if state.exists else None
-        if state.hasTimedOut:
-            alerts.append((terminal, last[0], last[3]))
-            state.remove()
-        else:
-            columns = ["seen", "kafka_partition", "kafka_offset", "level"]
-            signs = pd.concat([f[columns] for f in frames]).sort_values(columns[:3])
-            for seen, partition, offset, level in signs.itertuples(index=False, name=None):
-                if last and seen - last[0] > limit:
-                    alerts.append((terminal, last[0], last[3]))
-                if last is None or (seen, partition, offset) >= last[:3]:
-                    last = (int(seen), int(partition), int(offset), level if isinstance(level, str) else None)
-            state.update(last)
-            # The watermark passes this moment once the newest record is more than the limit after the last sign.
-            state.setTimeoutTimestamp(max((last[0] + limit - delay) // 1000, state.getCurrentWatermarkMs() + 1))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["terminal", "last_seen", "last_level"])
-
-    found = signs.groupBy("terminal", "none").applyInPandasWithState(follow, _ALERT, _LAST, "append", GroupStateTimeout.EventTimeTimeout)
-    return found.select("terminal", F.timestamp_micros("last_seen").cast("timestamp_ntz").alias("last_seen"), "last_level")
+    # A session ends once the watermark reaches its end, so the watermark stays just behind the newest record.
+    signs = signs.withWatermark("at", "1 millisecond")
+    gap = f"{silence // _dt.timedelta(microseconds=1)} microseconds"
+    sessions = signs.groupBy("terminal", "none", F.session_window("at", gap)).agg(
+        F.max(F.struct("at", "kafka_partition", "kafka_offset", "level")).alias("last"),
+        F.count("terminal").alias("signs"),
+    )
+    # Asked of the sessions: a filter on the key would move before the watermark and hold it back.
+    return sessions.where("signs > 0").select(
+        "terminal", F.col("last.at").cast("timestamp_ntz").alias("last_seen"), F.col("last.level").alias("last_level")
+    )
